@@ -204,18 +204,30 @@ def cardinality_report(df: DataFrame) -> DataFrame:
 
 
 def approx_cardinality_report(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column (relative std ``rsd``)."""
+    """HyperLogLog++ estimates of distinct non-null values per column (relative std ``rsd``).
+
+    Values are hashed in long form (column name, value text), so one sketch per column is
+    merged map-side; -0.0 is read as 0.0 and NaN is not a value.
+    """
     cols = df.columns
-    row = df.agg(*[F.approx_count_distinct(_clean_value(df, c), rsd).alias(f"__d{i}") for i, c in enumerate(cols)])
-    entries = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("__pos"), F.col(f"__d{i}").cast("double").alias("approx_distinct"))
-            for i, c in enumerate(cols)
-        ]
+
+    def as_text(c: str) -> Column:
+        v = _clean_value(df, c)
+        if isinstance(df.schema[c].dataType, _FLOATS):
+            v = v + F.lit(0.0)
+        return v.cast("string")
+
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in cols])
+    est = (
+        df.select(F.explode(entries).alias("__e"))
+        .select("__e.*")
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
     )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols, 1)], "column_name string, __pos int")
     return (
-        row.select(F.explode(entries).alias("__e"))
-        .select("__e.*")
+        names.join(est, "column_name", "left")
+        .select("column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"), "__pos")
         .orderBy(F.col("approx_distinct").desc(), "__pos")
         .drop("__pos")
     )

@@ -43,7 +43,7 @@ def keep_top_categories(df: DataFrame, column: str = "genre", k: int = 5) -> Dat
     The k values are a bounded table (k rows), joined by broadcast as a semi-join.
     """
     top = top_categories(df, column, k).select(F.col("value").alias(column))
-    return df.join(F.broadcast(top), column, "left_semi")
+    return df.join(F.broadcast(top), column, "left_semi").select(*df.columns)
 
 
 def explorer_filter(

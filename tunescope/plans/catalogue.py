@@ -397,3 +397,327 @@ def pivot_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def pivot_genre_popularity(spark: SparkSession, base_dir: str, genres: Sequence[str] = reshape.TREND_GENRES) -> DataFrame:
     yearly = tracks.popularity_by_genre_year(_cat(spark, base_dir))
     return reshape.pivot_long(yearly, "release_year", "genre", "avg_popularity", list(genres))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement states what the job of the same name returns, over the tables registered as
+# views under their names; the tests run them in DuckDB and compare the rows with the job's.
+
+_EXACT_AVG = "(sum(CAST({c} AS DECIMAL(38,12)))::DOUBLE / count({c}))"
+
+
+def _avg(c: str) -> str:
+    return _EXACT_AVG.format(c=c)
+
+
+def _away(expr: str, d: int) -> str:
+    return f"(round(({expr}) * {10**d}) / {10**d})"
+
+
+def _even(expr: str, d: int) -> str:
+    return f"(round_even(({expr}) * {10**d}, 0) / {10**d})"
+
+
+DATASET_SUMMARY_SQL = """
+SELECT count(*) AS track_count, count(DISTINCT genre) AS genre_count,
+       min(release_year) AS first_year, max(release_year) AS last_year
+FROM catalog_tracks
+"""
+
+TOP_ARTISTS_BY_POPULARITY_SQL = f"""
+SELECT artist_name, count(track_id) AS track_count,
+       {_even(_avg('popularity'), 2)} AS avg_popularity,
+       {_even(_avg('danceability'), 3)} AS avg_danceability,
+       {_even(_avg('energy'), 3)} AS avg_energy,
+       CAST(sum(CAST(stream_count AS DECIMAL(38,6))) AS BIGINT) AS total_streams
+FROM catalog_tracks WHERE artist_name IS NOT NULL
+GROUP BY artist_name HAVING count(*) >= 5
+ORDER BY avg_popularity DESC, artist_name LIMIT 10
+"""
+
+_PROFILE = ", ".join(
+    [
+        "count(*) AS track_count",
+        f"{_away(_avg('popularity'), 2)} AS avg_popularity",
+        f"{_away(_avg('danceability'), 3)} AS avg_danceability",
+        f"{_away(_avg('energy'), 3)} AS avg_energy",
+        f"{_away(_avg('loudness'), 2)} AS avg_loudness",
+        f"{_away(_avg('instrumentalness'), 3)} AS avg_instrumentalness",
+        f"{_away(_avg('tempo'), 1)} AS avg_tempo",
+        f"{_away(_avg('duration_min'), 2)} AS avg_duration_min",
+    ]
+)
+
+GENRE_AUDIO_PROFILE_SQL = f"SELECT genre, {_PROFILE} FROM catalog_tracks WHERE genre = 'Jazz' GROUP BY genre"
+
+GENRE_COMPARISON_SQL = f"SELECT genre, {_PROFILE} FROM catalog_tracks GROUP BY genre"
+
+POPULARITY_DISTRIBUTION_SQL = f"""
+SELECT popularity_tier, count(*) AS track_count,
+       {_away('count(*) * 100.0 / (SELECT count(*) FROM catalog_tracks)', 2)} AS percentage
+FROM catalog_tracks GROUP BY popularity_tier
+"""
+
+YEARLY_TRENDS_SQL = f"""
+SELECT release_year, count(*) AS track_count,
+       {_away(_avg('popularity'), 2)} AS avg_popularity,
+       {_away(_avg('danceability'), 3)} AS avg_danceability,
+       {_away(_avg('energy'), 3)} AS avg_energy,
+       {_away(_avg('tempo'), 1)} AS avg_tempo,
+       {_away(_avg('duration_min'), 2)} AS avg_duration_min,
+       {_away(_avg('instrumentalness'), 3)} AS avg_instrumentalness
+FROM catalog_tracks WHERE release_year BETWEEN 2015 AND 2025 GROUP BY release_year
+"""
+
+POPULARITY_BY_GENRE_YEAR_SQL = f"""
+SELECT release_year, genre, count(*) AS track_count, {_away(_avg('popularity'), 2)} AS avg_popularity
+FROM catalog_tracks WHERE release_year BETWEEN 2015 AND 2025 GROUP BY release_year, genre
+"""
+
+_BAND = """CASE WHEN duration_min IS NULL THEN '6+ min' WHEN duration_min < 2 THEN '< 2 min'
+  WHEN duration_min < 3 THEN '2-3 min' WHEN duration_min < 4 THEN '3-4 min'
+  WHEN duration_min < 5 THEN '4-5 min' WHEN duration_min < 6 THEN '5-6 min' ELSE '6+ min' END"""
+
+DURATION_VS_POPULARITY_SQL = f"""
+SELECT {_BAND} AS duration_range, count(*) AS track_count, {_away(_avg('popularity'), 2)} AS avg_popularity
+FROM catalog_tracks GROUP BY 1
+"""
+
+FLAG_NEAR_BEST_DURATIONS_SQL = f"""
+WITH b AS ({DURATION_VS_POPULARITY_SQL})
+SELECT duration_range, track_count, avg_popularity,
+       avg_popularity >= 0.95 * (SELECT max(avg_popularity) FROM b) AS near_best
+FROM b
+"""
+
+EXPLICIT_CONTENT_ANALYSIS_SQL = f"""
+SELECT CASE WHEN explicit = 1 THEN 'Explicit' ELSE 'Clean' END AS content_type, count(*) AS track_count,
+       {_away(_avg('popularity'), 2)} AS avg_popularity,
+       {_away(_avg('danceability'), 3)} AS avg_danceability,
+       {_away(_avg('energy'), 3)} AS avg_energy
+FROM catalog_tracks GROUP BY explicit
+"""
+
+TOP_DANCEABLE_TRACKS_SQL = f"""
+SELECT track_name, artist_name, genre, {_away('danceability', 3)} AS danceability,
+       {_away('energy', 3)} AS energy, popularity, release_year
+FROM catalog_tracks WHERE popularity > 50
+ORDER BY 4 DESC, track_id, track_name, artist_name, genre, 5, popularity, release_year LIMIT 20
+"""
+
+_HEADLINE = "(SELECT artist_name FROM catalog_tracks WHERE artist_name IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+
+ARTIST_DEEP_DIVE_SQL = f"""
+SELECT track_name, album_name, genre, release_year, {_away('duration_min', 2)} AS duration_min, popularity,
+       popularity_tier, {_away('danceability', 3)} AS danceability, {_away('energy', 3)} AS energy,
+       {_away('loudness', 2)} AS loudness, {_away('instrumentalness', 3)} AS instrumentalness,
+       {_away('tempo', 1)} AS tempo, stream_count, explicit
+FROM catalog_tracks
+WHERE lower(artist_name) LIKE '%' || lower(split_part({_HEADLINE}, ' ', 1)) || '%'
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+SELECT (SELECT count(*) FROM catalog_tracks) AS track_count,
+       (SELECT {_avg('popularity')} FROM catalog_tracks) AS avg_popularity,
+       (SELECT genre FROM catalog_tracks WHERE genre IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_genre,
+       (SELECT artist_name FROM catalog_tracks WHERE artist_name IS NOT NULL GROUP BY 1
+        ORDER BY {_avg('popularity')} DESC, 1 LIMIT 1) AS top_artist
+"""
+
+TOP_ARTISTS_LIVE_SQL = f"""
+SELECT artist_name, {_avg('popularity')} AS avg_pop, count(track_id) AS tracks
+FROM catalog_tracks WHERE artist_name IS NOT NULL GROUP BY 1 HAVING count(track_id) >= 5
+ORDER BY 2 DESC, 1 LIMIT 10
+"""
+
+CATEGORY_SHARE_SQL = """
+SELECT genre AS value, count(*) AS count,
+       count(*) * 100.0 / sum(count(*)) OVER () AS percentage
+FROM catalog_tracks WHERE genre IS NOT NULL AND genre <> 'nan' GROUP BY 1
+"""
+
+DISTINCT_VALUES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value
+FROM (SELECT DISTINCT artist_name AS value FROM catalog_tracks WHERE artist_name IS NOT NULL)
+"""
+
+YEARLY_POPULARITY_BAND_SQL = f"""
+SELECT release_year, {_avg('popularity')} AS mean, stddev_samp(popularity) AS std,
+       {_avg('popularity')} - stddev_samp(popularity) AS lower, {_avg('popularity')} + stddev_samp(popularity) AS upper
+FROM catalog_tracks WHERE release_year BETWEEN 2015 AND 2025 GROUP BY 1
+"""
+
+_TOP5 = "(SELECT genre FROM catalog_tracks WHERE genre IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 5)"
+
+GENRE_VOLUME_BY_YEAR_SQL = f"""
+SELECT release_year, genre, count(*) AS count FROM catalog_tracks
+WHERE release_year BETWEEN 2015 AND 2025 AND genre IN {_TOP5} GROUP BY 1, 2
+"""
+
+FEATURES_BY_YEAR_SQL = f"""
+SELECT release_year, {_avg('danceability')} AS danceability, {_avg('energy')} AS energy,
+       {_avg('loudness')} AS loudness, {_avg('instrumentalness')} AS instrumentalness, {_avg('tempo')} AS tempo
+FROM catalog_tracks WHERE release_year BETWEEN 2015 AND 2025 GROUP BY 1
+"""
+
+FEATURES_BY_TIER_SQL = f"""
+SELECT t.tier_rank, t.popularity_tier, m.danceability, m.energy, m.instrumentalness
+FROM (VALUES (1, 'Low'), (2, 'Medium'), (3, 'High')) t(tier_rank, popularity_tier)
+LEFT JOIN (SELECT popularity_tier, {_avg('danceability')} AS danceability, {_avg('energy')} AS energy,
+                  {_avg('instrumentalness')} AS instrumentalness
+           FROM catalog_tracks GROUP BY 1) m USING (popularity_tier)
+"""
+
+ARTIST_CARD_SQL = f"""
+SELECT {_HEADLINE} AS artist_name, count(*) AS track_count, {_avg('popularity')} AS avg_popularity,
+       count(DISTINCT genre) AS genre_count, {_avg('danceability')} AS avg_danceability,
+       {_avg('energy')} AS avg_energy, {_avg('instrumentalness')} AS avg_instrumentalness
+FROM catalog_tracks WHERE artist_name = {_HEADLINE}
+"""
+
+RELEASE_YEAR_RANGE_SQL = "SELECT * FROM catalog_tracks WHERE release_year BETWEEN 2015 AND 2025"
+
+POPULARITY_COHORTS_SQL = """
+SELECT track_id, artist_name, popularity, CASE WHEN popularity >= 67 THEN 'high' ELSE 'low' END AS cohort
+FROM catalog_tracks WHERE popularity >= 67 OR popularity <= 33
+"""
+
+KEEP_TOP_GENRES_SQL = f"SELECT * FROM catalog_tracks WHERE genre IN {_TOP5}"
+
+EXPLORER_FILTER_SQL = """
+SELECT * FROM catalog_tracks
+WHERE genre IN (SELECT DISTINCT genre FROM catalog_tracks WHERE genre IS NOT NULL ORDER BY 1 LIMIT 5)
+  AND release_year BETWEEN 2018 AND 2025 AND popularity BETWEEN 0 AND 100
+"""
+
+TOP_BY_COUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, artist_name) AS INTEGER) AS rank,
+       artist_name AS value, count(*) AS count
+FROM catalog_tracks WHERE artist_name IS NOT NULL GROUP BY artist_name ORDER BY count(*) DESC, artist_name LIMIT 15
+"""
+
+MOST_CONSISTENT_ARTISTS_SQL = f"""
+SELECT artist_name, count(*) AS track_count, {_avg('popularity')} AS avg_pop, stddev_samp(popularity) AS std_pop
+FROM catalog_tracks WHERE artist_name IS NOT NULL GROUP BY 1 HAVING count(*) >= 10
+ORDER BY 4, 1 LIMIT 10
+"""
+
+ARTIST_TRACKS_SQL = f"""
+SELECT track_name, genre, release_year, popularity, danceability, energy
+FROM catalog_tracks WHERE artist_name = {_HEADLINE}
+"""
+
+ARTIST_CONSISTENCY_SQL = f"""
+SELECT artist_name, count(*) AS track_count, {_avg('popularity')} AS avg_pop,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(popularity) END AS std_pop,
+       CASE WHEN count(*) >= 10 THEN 'prolific' WHEN count(*) = 1 THEN 'one_hit' END AS cohort
+FROM catalog_tracks WHERE artist_name IS NOT NULL GROUP BY 1
+"""
+
+COHORT_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, {_avg(f'CASE WHEN popularity >= 67 THEN {f} END')} AS high_mean, "
+    f"{_avg(f'CASE WHEN popularity <= 33 THEN {f} END')} AS low_mean FROM catalog_tracks"
+    for f in TARGET_FEATURES
+)
+
+SWEET_SPOT_SHARE_SQL = """
+SELECT count(*) AS high_count, count(*) FILTER (WHERE danceability > 0.5 AND energy > 0.4) AS sweet_count,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE danceability > 0.5 AND energy > 0.4) * 100.0 / count(*) END AS sweet_pct
+FROM catalog_tracks WHERE popularity >= 67
+"""
+
+COHORT_QUARTILE_RANGE_SQL = """
+SELECT 'danceability' AS feature, quantile_cont(danceability, 0.25) AS q25, quantile_cont(danceability, 0.75) AS q75
+FROM catalog_tracks WHERE popularity >= 67
+UNION ALL
+SELECT 'energy', quantile_cont(energy, 0.25), quantile_cont(energy, 0.75) FROM catalog_tracks WHERE popularity >= 67
+"""
+
+BOX_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+WITH v AS (SELECT {f} AS v FROM catalog_tracks WHERE {f} IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3 FROM v),
+w AS (SELECT min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS wl, max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS wh FROM v, q)
+SELECT '{f}' AS feature, n AS count, q1, med AS median, q3, wl AS whisker_low, wh AS whisker_high,
+       (SELECT count(*) FROM v WHERE v < wl) AS outliers_low, (SELECT count(*) FROM v WHERE v > wh) AS outliers_high
+FROM q, w)"""
+    for f in AUDIO_FEATURES
+)
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS x, '{y}' AS y, "
+    + (
+        f"CASE WHEN stddev_samp({x}) > 0 THEN 1.0 END AS r FROM catalog_tracks"
+        if x == y
+        else f"CASE WHEN stddev_samp({x}) FILTER (WHERE {y} IS NOT NULL) > 0 AND stddev_samp({y}) FILTER (WHERE {x} IS NOT NULL) > 0 "
+        f"THEN corr({x}, {y}) END AS r FROM catalog_tracks"
+    )
+    for x in CORRELATION_COLUMNS
+    for y in CORRELATION_COLUMNS
+)
+
+TARGET_CORRELATION_SQL = (
+    "SELECT feature, r, CAST(row_number() OVER (ORDER BY r ASC NULLS LAST, feature) AS INTEGER) AS rank, "
+    "coalesce(r > 0, false) AS positive FROM ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS feature, corr({f}, popularity) AS r FROM catalog_tracks" for f in TARGET_FEATURES)
+    + ")"
+)
+
+TREND_SLOPES_SQL = f"""
+WITH y AS ({POPULARITY_BY_GENRE_YEAR_SQL}),
+n AS (SELECT genre, avg_popularity, (row_number() OVER (PARTITION BY genre ORDER BY release_year) - 1)::DOUBLE AS x FROM y),
+s AS (SELECT genre, regr_slope(avg_popularity, x) AS slope FROM n GROUP BY genre HAVING count(*) >= 3)
+SELECT genre, slope, CASE WHEN slope >= 0 THEN 'rising' ELSE 'declining' END AS trend,
+       CAST(row_number() OVER (ORDER BY slope, genre) AS INTEGER) AS rank FROM s
+"""
+
+PIVOT_GENRE_POPULARITY_SQL = f"""
+WITH y AS ({POPULARITY_BY_GENRE_YEAR_SQL})
+SELECT release_year,
+       max(avg_popularity) FILTER (WHERE genre = 'Metal') AS Metal,
+       max(avg_popularity) FILTER (WHERE genre = 'Jazz') AS Jazz,
+       max(avg_popularity) FILTER (WHERE genre = 'Hip-Hop') AS Hip_Hop,
+       max(avg_popularity) FILTER (WHERE genre = 'Pop') AS Pop,
+       max(avg_popularity) FILTER (WHERE genre = 'Rock') AS Rock
+FROM y GROUP BY release_year
+"""
+
+PIVOT_YEAR_MONTH_SQL = "SELECT release_year, " + ", ".join(
+    f"{_avg(f'CASE WHEN release_month = {m} THEN danceability END')} AS {label}"
+    for m, label in enumerate(reshape.MONTH_LABELS, 1)
+) + " FROM catalog_tracks WHERE release_year BETWEEN 2015 AND 2025 AND release_month IS NOT NULL GROUP BY 1"
+
+PIVOT_GENRE_VOLUME_SQL = """
+WITH t AS (SELECT genre, row_number() OVER (ORDER BY count(*) DESC, genre) AS rk FROM catalog_tracks
+           WHERE genre IS NOT NULL GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 5)
+SELECT release_year, """ + ", ".join(
+    f"count(*) FILTER (WHERE rk = {i}) AS top{i}" for i in range(1, 6)
+) + """
+FROM catalog_tracks c JOIN t USING (genre) WHERE release_year BETWEEN 2015 AND 2025 GROUP BY 1
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT popularity AS v FROM catalog_tracks WHERE popularity IS NOT NULL),
+s AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi,
+             sum(CAST(v AS DECIMAL(38,12)))::DOUBLE / count(v) AS mean, quantile_cont(v, 0.5) AS median FROM v),
+b AS (SELECT range::INTEGER AS bin FROM range(1, 51)),
+e AS (SELECT bin, lo + (bin - 1) * (hi - lo) / 50 AS lower, lo + bin * (hi - lo) / 50 AS upper, mean, median FROM b, s)
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM v WHERE v.v >= e.lower AND (v.v < e.upper OR (e.bin = 50 AND v.v <= e.upper))) AS count,
+       mean, median
+FROM e
+"""
+
+MOVING_AVERAGE_SQL = """
+WITH s AS (SELECT duration_min, popularity, row_number() OVER (ORDER BY duration_min, track_id, popularity) - 1 AS position
+           FROM catalog_tracks),
+n AS (SELECT count(*) AS n FROM s),
+w AS (SELECT s.position, o.off FROM s, range(-150, 150) o(off)),
+m AS (SELECT w.position, CASE WHEN w.position + w.off < 0 THEN -(w.position + w.off) - 1
+                              WHEN w.position + w.off >= n.n THEN 2 * n.n - (w.position + w.off) - 1
+                              ELSE w.position + w.off END AS src FROM w, n)
+SELECT s.position, s.duration_min, s.popularity, avg(v.popularity) AS smoothed
+FROM m JOIN s v ON v.position = m.src JOIN s ON s.position = m.position
+GROUP BY s.position, s.duration_min, s.popularity
+"""

@@ -172,3 +172,169 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning_audit_op(_raw(spark, base_dir))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each statement states what the job of the same name returns, over the tables registered as
+# views under their names; the tests run them in DuckDB and compare the rows with the job's.
+
+_TEXT = ("track_id", "track_name", "artist_name", "album_name", "release_date", "genre", "country", "label")
+_DOUBLES = ("danceability", "energy", "loudness", "instrumentalness", "tempo")
+_NUMERIC = ("duration_ms", "popularity", "danceability", "energy", "key", "loudness", "mode",
+            "instrumentalness", "tempo", "stream_count", "explicit")
+_ALL = ("track_id", "track_name", "artist_name", "album_name", "release_date", "genre", "duration_ms",
+        "popularity", "danceability", "energy", "key", "loudness", "mode", "instrumentalness", "tempo",
+        "stream_count", "country", "explicit", "label")
+
+
+def _value(c: str) -> str:
+    """The cell with NaN read as missing."""
+    return f"(CASE WHEN NOT isnan({c}) THEN {c} END)" if c in _DOUBLES else c
+
+
+def _filled(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}))" if c in _DOUBLES else f"({c} IS NOT NULL)"
+
+
+_DATE = "(CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END)"
+_TIER = ("(CASE WHEN {c} > -1 AND {c} <= 33 THEN 'Low' WHEN {c} > 33 AND {c} <= 66 THEN 'Medium' "
+         "WHEN {c} > 66 AND {c} <= 100 THEN 'High' END)")
+_ENERGY = ("(CASE WHEN {c} > -0.01 AND {c} <= 0.33 THEN 'Low' WHEN {c} > 0.33 AND {c} <= 0.66 THEN 'Medium' "
+           "WHEN {c} > 0.66 AND {c} <= 1.0 THEN 'High' END)")
+
+
+def _even2(expr: str) -> str:
+    return f"(round_even(({expr}) * 100, 0) / 100)"
+
+
+DEDUPE_TRACK_ROWS_SQL = "SELECT DISTINCT * FROM track_rows"
+
+DROP_SPARSE_TRACK_ROWS_SQL = "SELECT * FROM track_rows WHERE " + " + ".join(f"{_filled(c)}::INT" for c in _ALL) + " >= 9"
+
+IMPUTE_TRACK_TEXT_SQL = "SELECT " + ", ".join(
+    f"coalesce({c}, 'Unknown') AS {c}" if c in _TEXT else c for c in _ALL
+) + " FROM track_rows"
+
+IMPUTE_TRACK_MEDIANS_SQL = "WITH m AS (SELECT " + ", ".join(
+    f"quantile_cont({_value(c)}, 0.5) AS m_{c}" for c in _NUMERIC
+) + " FROM track_rows) SELECT " + ", ".join(
+    f"coalesce(CAST({_value(c)} AS DOUBLE), m_{c}) AS {c}" if c in _NUMERIC else c for c in _ALL
+) + " FROM track_rows, m"
+
+COERCE_RELEASE_DATES_SQL = "SELECT " + ", ".join(
+    _DATE.format(c=c) + f" AS {c}" if c == "release_date" else c for c in _ALL
+) + " FROM track_rows"
+
+COERCE_EXPLICIT_FLAG_SQL = "SELECT " + ", ".join(
+    "coalesce(explicit <> 0, true) AS explicit" if c == "explicit" else c for c in _ALL
+) + " FROM track_rows"
+
+RELEASE_DATE_PARTS_SQL = (
+    "SELECT track_id, {d} AS release_date, CAST(year({d}) AS INTEGER) AS release_year, "
+    "CAST(month({d}) AS INTEGER) AS release_month FROM track_rows"
+).format(d=_DATE.format(c="release_date"))
+
+RESCALE_TRACK_UNITS_SQL = (
+    f"SELECT track_id, duration_ms, {_even2('duration_ms / 60000.0')} AS duration_min, stream_count, "
+    f"{_even2('stream_count / 1000000.0')} AS stream_millions FROM track_rows"
+)
+
+POPULARITY_TIERS_SQL = f"SELECT track_id, popularity, {_TIER.format(c='popularity')} AS popularity_tier FROM track_rows"
+
+ENERGY_LEVELS_SQL = f"SELECT track_id, energy, {_ENERGY.format(c=_value('energy'))} AS energy_level FROM track_rows"
+
+DANCEABLE_FLAG_SQL = f"SELECT track_id, danceability, coalesce({_value('danceability')} > 0.6, false) AS is_danceable FROM track_rows"
+
+_FEATURES = (
+    "CAST(year({d}) AS INTEGER) AS release_year, CAST(month({d}) AS INTEGER) AS release_month, "
+    "{dm} AS duration_min, {tier} AS popularity_tier, {energy} AS energy_level, "
+    "coalesce({dance} > 0.6, false) AS is_danceable, {sm} AS stream_millions"
+)
+
+ENGINEER_TRACK_FEATURES_SQL = "SELECT *, " + _FEATURES.format(
+    d=_DATE.format(c="release_date"),
+    dm=_even2("duration_ms / 60000.0"),
+    tier=_TIER.format(c="popularity"),
+    energy=_ENERGY.format(c=_value("energy")),
+    dance=_value("danceability"),
+    sm=_even2("stream_count / 1000000.0"),
+) + " FROM track_rows"
+
+# The cleaned feed: distinct rows, sparse rows dropped, medians and 'Unknown' filled, retyped,
+# features derived.
+CLEAN_TRACKS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM track_rows), "
+    "k AS (SELECT * FROM d WHERE " + " + ".join(f"{_filled(c)}::INT" for c in _ALL) + " >= 9), "
+    "m AS (SELECT " + ", ".join(f"quantile_cont({_value(c)}, 0.5) AS m_{c}" for c in _NUMERIC) + " FROM k), "
+    "f AS (SELECT " + ", ".join(
+        f"coalesce(CAST({_value(c)} AS DOUBLE), m_{c}) AS {c}" if c in _NUMERIC
+        else f"coalesce({c}, 'Unknown') AS {c}" for c in _ALL
+    ) + " FROM k, m), "
+    "t AS (SELECT " + ", ".join(
+        _DATE.format(c=c) + f" AS {c}" if c == "release_date"
+        else "coalesce(explicit <> 0, true) AS explicit" if c == "explicit" else c for c in _ALL
+    ) + " FROM f) "
+    "SELECT *, " + _FEATURES.format(
+        d="release_date",
+        dm=_even2("duration_ms / 60000.0"),
+        tier=_TIER.format(c="popularity"),
+        energy=_ENERGY.format(c="energy"),
+        dance="danceability",
+        sm=_even2("stream_count / 1000000.0"),
+    ) + " FROM t"
+)
+
+HANDLE_MISSING_TRACKS_SQL = CLEAN_TRACKS_SQL.split(" t AS (")[0].rstrip(", ") + " SELECT * FROM f"
+
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({_value(c)}) AS count, "
+    f"sum(CAST({_value(c)} AS DECIMAL(38,12)))::DOUBLE / count({_value(c)}) AS mean, "
+    f"stddev_samp({_value(c)}) AS std, min({_value(c)})::DOUBLE AS min, "
+    f"quantile_cont({_value(c)}, 0.25) AS q25, quantile_cont({_value(c)}, 0.5) AS q50, "
+    f"quantile_cont({_value(c)}, 0.75) AS q75, max({_value(c)})::DOUBLE AS max FROM track_rows"
+    for c in _NUMERIC
+)
+
+DESCRIBE_TEXT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, count(DISTINCT {c}) AS unique, "
+    f"(SELECT {c} FROM track_rows WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top, "
+    f"(SELECT count(*) FROM track_rows WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS freq "
+    f"FROM track_rows"
+    for c in _TEXT
+)
+
+MISSING_REPORT_SQL = (
+    "WITH m AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {i} AS pos, count(*) FILTER (WHERE NOT {_filled(c)}) AS missing_count, "
+        f"count(*) AS n FROM track_rows" for i, c in enumerate(_ALL, 1)
+    ) + ") SELECT column_name, missing_count, " + _even2("missing_count * 100.0 / n")
+    + " AS missing_pct, (SELECT sum(missing_count) FROM m)::BIGINT AS total_missing FROM m WHERE missing_count > 0"
+)
+
+DUPLICATE_REPORT_SQL = """
+SELECT count(*) AS row_count, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM track_rows)) AS duplicate_rows,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM track_rows))) * 100.0 / count(*) AS duplicate_pct
+FROM track_rows
+"""
+
+CARDINALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {_value(c)}) AS distinct_count FROM track_rows" for c in _ALL
+)
+
+TOP_VALUES_SQL = "SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS count, "
+    f"row_number() OVER (ORDER BY count(*) DESC, {c}) AS rank, count(*) OVER () AS card "
+    f"FROM track_rows WHERE {c} IS NOT NULL GROUP BY {c}" for c in _TEXT
+) + ") WHERE card < 500 AND rank <= 10"
+
+REMOVE_TRACK_OUTLIERS_SQL = """
+WITH a AS (SELECT * FROM track_rows),
+fa AS (SELECT quantile_cont(duration_ms, 0.25) AS q1, quantile_cont(duration_ms, 0.75) AS q3 FROM a),
+b AS (SELECT a.* FROM a, fa WHERE duration_ms BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)),
+fb AS (SELECT quantile_cont(tempo, 0.25) FILTER (WHERE NOT isnan(tempo)) AS q1,
+              quantile_cont(tempo, 0.75) FILTER (WHERE NOT isnan(tempo)) AS q3 FROM b),
+c AS (SELECT b.* FROM b, fb WHERE NOT isnan(tempo) AND tempo BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)),
+fc AS (SELECT quantile_cont(loudness, 0.25) FILTER (WHERE NOT isnan(loudness)) AS q1,
+              quantile_cont(loudness, 0.75) FILTER (WHERE NOT isnan(loudness)) AS q3 FROM c)
+SELECT c.* FROM c, fc WHERE NOT isnan(loudness) AND loudness BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+"""
