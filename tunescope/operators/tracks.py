@@ -51,7 +51,7 @@ def artist_rollup(tracks: DataFrame) -> DataFrame:
             round_half_even(exact_avg("popularity"), 2).alias("avg_popularity"),
             round_half_even(exact_avg("danceability"), 3).alias("avg_danceability"),
             round_half_even(exact_avg("energy"), 3).alias("avg_energy"),
-            F.sum(F.col("stream_count").cast("decimal(38,6)")).cast("long").alias("total_streams"),
+            F.round(F.sum(F.col("stream_count").cast("decimal(38,6)")), 0).cast("long").alias("total_streams"),
         )
     )
 

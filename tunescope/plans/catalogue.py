@@ -429,7 +429,7 @@ SELECT artist_name, count(track_id) AS track_count,
        {_even(_avg('popularity'), 2)} AS avg_popularity,
        {_even(_avg('danceability'), 3)} AS avg_danceability,
        {_even(_avg('energy'), 3)} AS avg_energy,
-       CAST(sum(CAST(stream_count AS DECIMAL(38,6))) AS BIGINT) AS total_streams
+       CAST(round(sum(CAST(stream_count AS DECIMAL(38,6))), 0) AS BIGINT) AS total_streams
 FROM catalog_tracks WHERE artist_name IS NOT NULL
 GROUP BY artist_name HAVING count(*) >= 5
 ORDER BY avg_popularity DESC, artist_name LIMIT 10
