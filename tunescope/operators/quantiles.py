@@ -61,10 +61,17 @@ def exact_quantiles(
         F.col("__v").isNotNull() & ~F.isnan("__v")
     )
     counts = base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt"))
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
-    large = sizes.where(F.col("__d") > F.lit(max_buffer)).select(*groups)
-    # The list of oversized groups is tiny (one row per group); checking it is one small job.
-    if large.limit(1).count() == 0:
+    # A group with at most max_buffer rows has at most max_buffer distinct values: the cheap
+    # row count (no shuffle of values) settles most inputs; distinct values are counted only
+    # when some group is larger. Either check returns one small row at most.
+    big_rows = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(max_buffer))
+    large = None
+    if big_rows.limit(1).count() > 0:
+        sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
+        large = sizes.where(F.col("__d") > F.lit(max_buffer)).select(*groups)
+        if large.limit(1).count() == 0:
+            large = None
+    if large is None:
         result = _buffered_quantiles(counts, groups, probs)
     else:
         small_counts = counts.join(F.broadcast(large), groups, "left_anti")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunescope.functions.numeric import EXACT_SUM_TYPE, exact_avg, nan_to_null, safe_corr
+from tunescope.functions.numeric import EXACT_SUM_TYPE, exact_avg, nan_to_null
 from tunescope.operators.ordering import with_global_position
 from tunescope.operators.quantiles import column_quantiles, exact_quantiles
 
@@ -346,31 +346,87 @@ def density_2d(
 # ----------------------------------------------------------------- correlation
 
 
+def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row with r for each (a, b) pair, over rows where both values are present.
+
+    Two passes: the columns' means, then plain sums of the centred values per pair (centring
+    keeps the sums of squares well conditioned). r is null when fewer than two rows remain or a
+    side is constant on them (checked exactly with min and max), never an error.
+    """
+    cols = list(dict.fromkeys([c for pair in pairs for c in pair]))
+    value = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    means = df.agg(*[F.avg(value[c]).alias(f"__m{i}") for i, c in enumerate(cols)])
+    idx = {c: i for i, c in enumerate(cols)}
+    # ``means`` is one row: attaching it by broadcast is bounded whatever the input size.
+    centred = df.crossJoin(F.broadcast(means)).select(
+        *[(value[c] - F.col(f"__m{idx[c]}")).alias(f"__d{idx[c]}") for c in cols],
+        *[value[c].alias(f"__v{idx[c]}") for c in cols],
+    )
+    # Long form, one row per (input row, pair): a narrow aggregate grouped by pair, combined
+    # map-side into one row per pair per partition.
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("k"),
+                F.col(f"__d{idx[a]}").alias("da"),
+                F.col(f"__d{idx[b]}").alias("db"),
+                F.col(f"__v{idx[a]}").alias("va"),
+                F.col(f"__v{idx[b]}").alias("vb"),
+            )
+            for k, (a, b) in enumerate(pairs)
+        ]
+    )
+    long = centred.select(F.explode(entries).alias("__e")).select("__e.*").where(
+        F.col("da").isNotNull() & F.col("db").isNotNull()
+    )
+    sums = long.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("da").alias("sa"),
+        F.sum("db").alias("sb"),
+        F.sum(F.col("da") * F.col("da")).alias("saa"),
+        F.sum(F.col("db") * F.col("db")).alias("sbb"),
+        F.sum(F.col("da") * F.col("db")).alias("sab"),
+        (F.min("va") == F.max("va")).alias("ca"),
+        (F.min("vb") == F.max("vb")).alias("cb"),
+    )
+    n = F.col("n").cast("double")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
+    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    ok = (F.col("n") >= 2) & ~F.col("ca") & ~F.col("cb") & (var_a > 0) & (var_b > 0)
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.when(ok, cov / F.sqrt(var_a * var_b))))
+    per_pair = sums.select("k", r.alias("r"))
+    # Pairs without any complete row still get a (null) value.
+    keys = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("k"))
+    wide = keys.join(per_pair, "k", "left").groupBy().pivot("k", list(range(len(pairs)))).agg(F.first("r"))
+    return wide.select(*[F.col(str(k)).alias(f"r{k}") for k in range(len(pairs))])
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair of columns (diagonal included) in one aggregate."""
+    """Pearson r for every ordered pair of columns (diagonal included): one pass for the means
+    and one for all pairwise sums."""
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = [safe_corr(nan_to_null(F.col(a)), nan_to_null(F.col(b))).alias(f"__r{i}") for i, (a, b) in enumerate(pairs)]
-    row = df.agg(*aggs)
+    row = _pair_correlations(df, pairs)
     entries = []
-    for i, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"__r{i}").alias("r")))
+    for k, (a, b) in enumerate(pairs):
+        r = F.col(f"r{k}")
+        if a == b:
+            # A column correlates perfectly with itself unless it is constant.
+            r = F.when(r.isNotNull(), F.lit(1.0))
+        entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
         if a != b:
-            entries.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(f"__r{i}").alias("r")))
-    # The diagonal is 1 whenever the column is not constant.
+            entries.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(f"r{k}").alias("r")))
     out = row.select(F.explode(F.array(*entries)).alias("__e")).select("__e.x", "__e.y", "__e.r")
-    out = out.withColumn("r", F.when((F.col("x") == F.col("y")) & F.col("r").isNotNull(), F.lit(1.0)).otherwise(F.col("r")))
-    order = {c: i for i, c in enumerate(cols)}
-    ox = F.element_at(F.create_map(*[v for c in cols for v in (F.lit(c), F.lit(order[c]))]), F.col("x"))
-    oy = F.element_at(F.create_map(*[v for c in cols for v in (F.lit(c), F.lit(order[c]))]), F.col("y"))
-    return out.orderBy(ox, oy)
+    order = F.create_map(*[v for i, c in enumerate(cols) for v in (F.lit(c), F.lit(i))])
+    return out.orderBy(F.element_at(order, F.col("x")), F.element_at(order, F.col("y")))
 
 
 def target_correlation(df: DataFrame, features: Sequence[str], target: str = "popularity") -> DataFrame:
     """r of each feature with the target; rank 1 is the most negative, null r ranks last."""
-    row = df.agg(*[safe_corr(nan_to_null(F.col(f)), nan_to_null(F.col(target))).alias(f) for f in features])
+    row = _pair_correlations(df, [(f, target) for f in features])
     longform = row.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("r")) for f in features])).alias("__e")
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"r{k}").alias("r")) for k, f in enumerate(features)])).alias("__e")
     ).select("__e.feature", "__e.r")
     # One row per feature: a bounded window.
     w = Window.orderBy(F.col("r").asc_nulls_last(), F.col("feature").asc())
