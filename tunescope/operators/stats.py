@@ -394,7 +394,8 @@ def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
     var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
     var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
     ok = (F.col("n") >= 2) & ~F.col("ca") & ~F.col("cb") & (var_a > 0) & (var_b > 0)
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.when(ok, cov / F.sqrt(var_a * var_b))))
+    # least/greatest skip nulls, so the clamp goes inside the condition.
+    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(var_a * var_b))))
     per_pair = sums.select("k", r.alias("r"))
     # Pairs without any complete row still get a (null) value.
     keys = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("k"))
