@@ -721,3 +721,73 @@ SELECT s.position, s.duration_min, s.popularity, avg(v.popularity) AS smoothed
 FROM m JOIN s v ON v.position = m.src JOIN s ON s.position = m.position
 GROUP BY s.position, s.duration_min, s.popularity
 """
+
+TOP_BY_MEAN_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_popularity ASC, genre DESC) AS INTEGER) AS position, genre, avg_popularity
+FROM (SELECT genre, {_avg('popularity')} AS avg_popularity FROM catalog_tracks WHERE genre IS NOT NULL
+      GROUP BY genre ORDER BY 2 DESC, 1 LIMIT 10)
+"""
+
+LOAD_CATALOGUE_SQL = """
+SELECT track_id, track_name, artist_name, album_name,
+       CASE WHEN regexp_matches(release_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END AS release_date,
+       release_year, release_month, nullif(genre, 'nan') AS genre, duration_ms, duration_min, popularity,
+       nullif(popularity_tier, 'nan') AS popularity_tier, danceability, is_danceable <> 0 AS is_danceable, energy,
+       nullif(energy_level, 'nan') AS energy_level, key, loudness, mode, instrumentalness, tempo, stream_count,
+       stream_millions, nullif(country, 'nan') AS country, explicit <> 0 AS explicit, nullif(label, 'nan') AS label,
+       CASE popularity_tier WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 WHEN 'High' THEN 3 END AS tier_rank
+FROM catalog_tracks
+"""
+
+
+def _histogram_sql(values: str, keys: str, edge_keys: str, bins: int) -> str:
+    """Brute-force equal-width histogram: every bin listed, value v in bin i when
+    lower <= v < upper (the last bin also holds the maximum)."""
+    on = " AND ".join(f"v.{k} = e.{k}" for k in edge_keys.split(", ") if k) or "TRUE"
+    ksel = ", ".join(f"e.{k}" for k in keys.split(", ") if k)
+    group = f"GROUP BY {edge_keys}" if edge_keys else ""
+    kcols = "".join(f"p.{k}, " for k in keys.split(", ") if k)
+    return f"""
+WITH v AS ({values}),
+s AS (SELECT {edge_keys + ',' if edge_keys else ''}
+             CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+      FROM v {group}),
+p AS (SELECT DISTINCT {keys if keys else '1 AS one'} FROM v),
+e AS (SELECT {kcols}b.range::INTEGER AS bin, lo + (b.range - 1) * (hi - lo) / {bins} AS lower,
+             lo + b.range * (hi - lo) / {bins} AS upper
+      FROM p JOIN s ON {' AND '.join(f'p.{k} = s.{k}' for k in edge_keys.split(', ') if k) or 'TRUE'}, range(1, {bins + 1}) b)
+SELECT {ksel + ', ' if ksel else ''}e.bin, e.lower, e.upper,
+       (SELECT count(*) FROM v WHERE {' AND '.join(f'v.{k} = e.{k}' for k in keys.split(', ') if k) or 'TRUE'}
+          AND v.v >= e.lower AND (v.v < e.upper OR (e.bin = {bins} AND v.v <= e.upper))) AS count
+FROM e
+"""
+
+
+GROUPED_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT popularity_tier, popularity AS v FROM catalog_tracks WHERE popularity_tier IN ('Low', 'Medium', 'High') "
+    "AND popularity IS NOT NULL",
+    "popularity_tier",
+    "",
+    50,
+)
+
+COHORT_HISTOGRAMS_SQL = f"""
+WITH h AS ({_histogram_sql(
+    "SELECT cohort, CASE WHEN cohort = 'prolific' THEN std_pop ELSE avg_pop END AS v FROM ("
+    + ARTIST_CONSISTENCY_SQL + ") WHERE cohort IS NOT NULL",
+    "cohort", "cohort", 30)})
+SELECT h.cohort, h.bin, h.lower, h.upper, h.count,
+       (SELECT count(*) FROM ({ARTIST_CONSISTENCY_SQL}) a WHERE a.cohort = h.cohort) AS cohort_size
+FROM h
+"""
+
+DENSITY_1D_SQL = """
+WITH v AS (SELECT popularity AS v FROM catalog_tracks WHERE popularity IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi FROM v),
+g AS (SELECT range::INTEGER AS point_no, lo - 3 * h + (range - 1) * (hi - lo + 6 * h) / 199 AS x, n, h
+      FROM s, range(1, 201) WHERE h > 0 AND n >= 2)
+SELECT point_no, x, sum(exp(-0.5 * pow((x - v.v) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY point_no, x, n, h
+"""

@@ -338,3 +338,75 @@ fc AS (SELECT quantile_cont(loudness, 0.25) FILTER (WHERE NOT isnan(loudness)) A
               quantile_cont(loudness, 0.75) FILTER (WHERE NOT isnan(loudness)) AS q3 FROM c)
 SELECT c.* FROM c, fc WHERE NOT isnan(loudness) AND loudness BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
 """
+
+HEAD_TAIL_SQL = (
+    "SELECT * FROM (SELECT 'head' AS end, CAST(row_number() OVER (ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in _ALL)
+    + ") AS INTEGER) AS position, * FROM track_rows) WHERE position <= 5 UNION ALL "
+    "SELECT * FROM (SELECT 'tail' AS end, CAST(row_number() OVER (ORDER BY "
+    + ", ".join(f"{c} DESC NULLS FIRST" for c in _ALL)
+    + ") AS INTEGER) AS position, * FROM track_rows) WHERE position <= 5"
+)
+
+FIX_TRACK_TYPES_SQL = "SELECT " + ", ".join(
+    _DATE.format(c=c) + f" AS {c}" if c == "release_date"
+    else "coalesce(explicit <> 0, true) AS explicit" if c == "explicit" else c
+    for c in _ALL
+) + " FROM track_rows"
+
+MARK_CATEGORICAL_COLUMNS_SQL = "SELECT * FROM track_rows"
+
+_TYPES = {"duration_ms": "bigint", "popularity": "bigint", "key": "bigint", "mode": "bigint", "stream_count": "bigint",
+          "explicit": "int", **{c: "double" for c in _DOUBLES}}
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, '{_TYPES.get(c, 'string')}' AS data_type, "
+    f"(SELECT count(*) FROM track_rows) AS row_count, 19 AS column_count"
+    for i, c in enumerate(_ALL, 1)
+)
+
+
+def _missing_sql(cols: dict[str, bool]) -> str:
+    """Missing cells of a frame: null, or NaN in a floating column (cols: name -> floating)."""
+    return " + ".join(
+        f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" if is_float else f"count(*) FILTER (WHERE {c} IS NULL)"
+        for c, is_float in cols.items()
+    )
+
+
+_RAW_FLOATS = {c: c in _DOUBLES for c in _ALL}
+_FILLED_FLOATS = {c: c in _NUMERIC for c in _ALL}
+_TYPED_FLOATS = {c: c in _NUMERIC and c != "explicit" for c in _ALL}
+_FINAL_FLOATS = {**_TYPED_FLOATS, "release_year": False, "release_month": False, "duration_min": True,
+                 "popularity_tier": False, "energy_level": False, "is_danceable": False, "stream_millions": True}
+
+_CTES = CLEAN_TRACKS_SQL.split(" SELECT *, ")[0]
+_FINAL = "SELECT *, " + CLEAN_TRACKS_SQL.split(" SELECT *, ", 1)[1]
+
+QUALITY_REPORT_SQL = (
+    _CTES + f", fin AS ({_FINAL}), "
+    f"r AS (SELECT count(*) AS n, {_missing_sql(_RAW_FLOATS)} AS miss, "
+    "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM track_rows)) AS dup FROM track_rows), "
+    f"c AS (SELECT count(*) AS n, {_missing_sql(_FINAL_FLOATS)} AS miss, "
+    "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM fin)) AS dup FROM fin) "
+    "SELECT 'rows' AS metric, CAST(r.n AS VARCHAR) AS raw_value, CAST(c.n AS VARCHAR) AS cleaned_value FROM r, c "
+    "UNION ALL SELECT 'columns', '19', '26' "
+    "UNION ALL SELECT 'missing_cells', CAST(r.miss AS VARCHAR), CAST(c.miss AS VARCHAR) FROM r, c "
+    "UNION ALL SELECT 'duplicate_rows', CAST(r.dup AS VARCHAR), CAST(c.dup AS VARCHAR) FROM r, c "
+    "UNION ALL SELECT 'release_date_type', 'string', 'date'"
+)
+
+CLEANING_AUDIT_SQL = (
+    _CTES + f", fin AS ({_FINAL}), "
+    f"s0 AS (SELECT count(*) AS n, {_missing_sql(_RAW_FLOATS)} AS miss FROM track_rows), "
+    f"s2 AS (SELECT count(*) AS n, {_missing_sql(_RAW_FLOATS)} AS miss FROM d), "
+    f"sk AS (SELECT {_missing_sql(_RAW_FLOATS)} AS miss FROM k), "
+    f"s3 AS (SELECT count(*) AS n, {_missing_sql(_FILLED_FLOATS)} AS miss FROM f), "
+    f"s4 AS (SELECT count(*) AS n, {_missing_sql(_TYPED_FLOATS)} AS miss FROM t), "
+    f"s5 AS (SELECT count(*) AS n, {_missing_sql(_FINAL_FLOATS)} AS miss FROM fin) "
+    "SELECT 1 AS step_no, 'normalize_columns' AS step, s0.n, s0.n, s0.miss, s0.miss, 0, 0 FROM s0 "
+    "UNION ALL SELECT 2, 'remove_duplicates', s0.n, s2.n, s0.miss, s2.miss, 0, 0 FROM s0, s2 "
+    "UNION ALL SELECT 3, 'handle_missing_values', s2.n, s3.n, s2.miss, s3.miss, 0, sk.miss - s3.miss FROM s2, s3, sk "
+    "UNION ALL SELECT 4, 'fix_data_types', s3.n, s4.n, s3.miss, s4.miss, 0, 0 FROM s3, s4 "
+    "UNION ALL SELECT 5, 'engineer_features', s4.n, s5.n, s4.miss, s5.miss, 7, 0 FROM s4, s5"
+)
