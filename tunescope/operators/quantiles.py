@@ -60,36 +60,41 @@ def exact_quantiles(
     base = df.select(*groups, v.cast("double").alias("__v")).where(
         F.col("__v").isNotNull() & ~F.isnan("__v")
     )
-    counts = base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt"))
     # A group with at most max_buffer rows has at most max_buffer distinct values: the cheap
-    # row count (no shuffle of values) settles most inputs; distinct values are counted only
-    # when some group is larger. Either check returns one small row at most.
+    # row count settles most inputs, and then Spark's percentile reads the values directly (its
+    # partial aggregation already combines repeated values map-side). Distinct values are
+    # counted only when some group has more rows. Either check returns one small row at most.
     big_rows = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(max_buffer))
-    large = None
-    if big_rows.limit(1).count() > 0:
+    if big_rows.limit(1).count() == 0:
+        result = _buffered_quantiles(base, groups, probs, weight=None)
+    else:
+        counts = base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt"))
         sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
         large = sizes.where(F.col("__d") > F.lit(max_buffer)).select(*groups)
         if large.limit(1).count() == 0:
-            large = None
-    if large is None:
-        result = _buffered_quantiles(counts, groups, probs)
-    else:
-        small_counts = counts.join(F.broadcast(large), groups, "left_anti")
-        large_counts = counts.join(F.broadcast(large), groups, "left_semi")
-        result = _buffered_quantiles(small_counts, groups, probs).unionByName(
-            _ranged_quantiles(large_counts, groups, probs)
-        )
+            result = _buffered_quantiles(counts, groups, probs)
+        else:
+            small_counts = counts.join(F.broadcast(large), groups, "left_anti")
+            large_counts = counts.join(F.broadcast(large), groups, "left_semi")
+            result = _buffered_quantiles(small_counts, groups, probs).unionByName(
+                _ranged_quantiles(large_counts, groups, probs)
+            )
     if synthetic:
         result = result.drop(_SYNTH)
     return result
 
 
-def _buffered_quantiles(counts: DataFrame, groups: list[str], probs: Sequence[float]) -> DataFrame:
-    """Spark's exact ``percentile`` weighted by the distinct-value counts."""
-    agg = counts.groupBy(*groups).agg(
-        F.percentile("__v", [float(p) for p in probs], F.col("__cnt")).alias("__q"),
-        F.sum("__cnt").alias("n"),
-    )
+def _buffered_quantiles(
+    counts: DataFrame, groups: list[str], probs: Sequence[float], weight: str | None = "__cnt"
+) -> DataFrame:
+    """Spark's exact ``percentile``, weighted by distinct-value counts when ``weight`` is set."""
+    plist = [float(p) for p in probs]
+    if weight is None:
+        agg = counts.groupBy(*groups).agg(F.percentile("__v", plist).alias("__q"), F.count(F.lit(1)).alias("n"))
+    else:
+        agg = counts.groupBy(*groups).agg(
+            F.percentile("__v", plist, F.col(weight)).alias("__q"), F.sum(weight).alias("n")
+        )
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("__q").alias("quantile"))
     return agg.select(*groups, F.explode(pairs).alias("__z"), "n").select(
         *groups, F.col("__z.prob").alias("prob"), F.col("__z.quantile").alias("quantile"), "n"
