@@ -22,7 +22,6 @@ from tunescope.operators.cleaning import (
     normalize_columns,
 )
 from tunescope.operators.features import engineer_features
-from tunescope.sources.tables import CLEANED_COLUMNS
 
 
 def clean_tracks(raw: DataFrame, fraction: float = 0.5, fill: str = "Unknown") -> DataFrame:

@@ -8,8 +8,6 @@ cluster, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tunescope.outputDir"
@@ -53,8 +51,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the output root for one run's intermediate files."""
-    return f"{output_root(spark)}/_runs/{purpose}-{uuid.uuid4().hex}"
