@@ -218,3 +218,15 @@ def test_head_tail_order(spark):
     rows = [(r.end, r.position, r.track_id) for r in selection.head_tail(df, 2).collect()]
     assert ("head", 1, "a") in rows and ("head", 2, "b") in rows
     assert ("tail", 1, None) in rows and ("tail", 2, "b") in rows
+
+
+def test_sample_threshold_keeps_the_full_ranking(spark):
+    df = spark.range(20000).select(F.col("id"), (F.col("id") % 11).alias("k"))
+    fast = selection.sample_rows(df, 300, 5)
+    full = (
+        df.withColumn("__key", selection.sample_key(df, 5))
+        .orderBy("__key", "id", "k")
+        .limit(300)
+        .drop("__key")
+    )
+    assert sorted(r.id for r in fast.collect()) == sorted(r.id for r in full.collect())

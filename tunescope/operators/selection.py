@@ -143,21 +143,31 @@ def sample_key(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns])
 
 
+def _unit(key: Column) -> Column:
+    """A 64-bit key mapped to [0, 1) preserving order."""
+    return (key.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+
+
 def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """Exactly min(n, N) rows drawn without replacement, repeatable for a seed.
 
-    Rows are ranked by a seeded hash of their content and the n smallest are kept: a
-    distributed top-n, so only n rows per partition ever move.
+    Rows are ranked by a seeded hash of their content and the n smallest are kept. To keep the
+    final top-n small whatever the partition count, rows whose key lies above a threshold that
+    leaves about 2n + 100 candidates are dropped first; the n smallest keys are always among the
+    candidates, and if fewer than n survive the threshold the whole input is ranked instead.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    key = sample_key(df, seed)
-    return (
-        df.withColumn("__key", key)
-        .orderBy("__key", *[F.col(c).asc_nulls_first() for c in df.columns])
-        .limit(n)
-        .drop("__key")
-    )
+    keyed = df.withColumn("__key", sample_key(df, seed))
+    order = ["__key", *[F.col(c).asc_nulls_first() for c in df.columns]]
+    total = df.count()
+    if total <= n:
+        return df
+    fraction = min(1.0, (2.0 * n + 100.0) / total)
+    candidates = keyed.where(_unit(F.col("__key")) < F.lit(fraction))
+    if fraction < 1.0 and candidates.count() < n:
+        candidates = keyed
+    return candidates.orderBy(*order).limit(n).drop("__key")
 
 
 # Audio features of the pair plot, in order.
