@@ -230,3 +230,14 @@ def test_sample_threshold_keeps_the_full_ranking(spark):
         .drop("__key")
     )
     assert sorted(r.id for r in fast.collect()) == sorted(r.id for r in full.collect())
+
+
+def test_join_small_paths_agree(spark):
+    from tunescope.operators.joins import join_small
+
+    big = spark.range(5000).select((F.col("id") % 3).alias("k"), F.col("id"))
+    small = spark.createDataFrame([(0, "a"), (1, "b"), (5, "c")], "k long, v string")
+    broadcast = join_small(big, small, ["k"])
+    salted = join_small(big, small, ["k"], max_rows=1, salts=7)
+    assert broadcast.count() == salted.count() == 3334
+    assert broadcast.exceptAll(salted).count() == 0

@@ -136,7 +136,8 @@ def _ranged_quantiles(counts: DataFrame, groups: list[str], probs: Sequence[floa
     located = targets.join(offsets.select(*groups, "__pid", "__off", "__tot"), groups).where(
         (F.col("__rank") >= F.col("__off")) & (F.col("__rank") < F.col("__off") + F.col("__tot"))
     )
-    hits = located.join(numbered, groups + ["__pid"]).where(
+    # located holds at most two rows per requested quantile: broadcast it.
+    hits = numbered.join(F.broadcast(located), groups + ["__pid"]).where(
         (F.col("__rank") >= F.col("__off") + F.col("__cum") - F.col("__cnt"))
         & (F.col("__rank") < F.col("__off") + F.col("__cum"))
     )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunescope.operators.joins import join_small
+
 # Floors are clamped to this range: selection bounds lie within 0..100, so anything below 0
 # or above 100 can only ever be excluded.
 FLOOR_MIN, FLOOR_MAX = -1, 101
@@ -94,7 +96,8 @@ def explorer_filter_counts(tracks: DataFrame, filters: DataFrame) -> DataFrame:
         "filter_id", "y1", "y2", "p1", "p2", "all_genres", F.lit(None).cast("string").alias("genre")
     )
     wanted = per_genre.unionByName(everything).withColumn("gkey", F.coalesce("genre", F.lit(""))).drop("genre")
-    joined = wanted.join(grids.drop("genre"), ["all_genres", "gkey"]).select(
+    # Few genre keys: broadcast the grids when bounded, else salt (see join_small).
+    joined = join_small(wanted, grids.drop("genre"), ["all_genres", "gkey"]).select(
         "filter_id", "y1", "y2", "p1", "p2", "whole", "ymin", "ymax", "grid"
     )
     f1 = F.col("p1")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunescope.functions.numeric import EXACT_SUM_TYPE, exact_avg, nan_to_null
+from tunescope.operators.joins import join_small
 from tunescope.operators.ordering import with_global_position
 from tunescope.operators.quantiles import column_quantiles, exact_quantiles
 
@@ -141,7 +142,7 @@ def box_stats(
     ).withColumn("__hi", F.col("q3") + whisker * F.col("__iqr"))
     # One row per (feature, group): joined by key, broadcast when small.
     ends = (
-        longform.join(fences, keys)
+        join_small(longform, fences.select(*keys, "__lo", "__hi"), keys)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("count"),
@@ -150,7 +151,7 @@ def box_stats(
         )
     )
     counted = (
-        longform.join(ends.select(*keys, "whisker_low", "whisker_high"), keys)
+        join_small(longform, ends.select(*keys, "whisker_low", "whisker_high"), keys)
         .groupBy(*keys)
         .agg(
             F.count_if(F.col("v") < F.col("whisker_low")).alias("outliers_low"),
