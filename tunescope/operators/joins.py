@@ -1,8 +1,9 @@
 """Joining a large frame with a small-or-unknown one without hot reducers.
 
 The small side of the joins here is keyed by few values (a feature name, a genre, a gram), so
-a shuffle join would send every large-side row of one key to one task. ``join_small`` counts
-the small side first (it is an aggregate: the count is one cheap job). Within the bound it is
+a shuffle join would send every large-side row of one key to one task. ``join_small`` writes
+the small side to the checkpoint folder and counts it (one cheap job, and the join then reads
+the written rows). Within the bound it is
 broadcast, and the large side never moves. Beyond it both sides are salted: the large side
 spreads each key over ``salts`` tasks by a hash of the row, and the small side is copied once
 per salt.
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunescope.session import cut_lineage
+
 BROADCAST_ROWS = 200_000
 
 
@@ -29,6 +32,9 @@ def join_small(
     """``large.join(small, on, how)`` with the small side broadcast when it has at most
     ``max_rows`` rows, else a salted shuffle join (same rows either way)."""
     on = list(on)
+    # The small side is usually an aggregate: write it once so that the size check and the
+    # join read the same rows instead of computing it twice.
+    small = cut_lineage(small)
     if small.limit(max_rows + 1).count() <= max_rows:
         return large.join(F.broadcast(small), on, how)
     salted_large = large.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salts)))
