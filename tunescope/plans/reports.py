@@ -2,8 +2,9 @@
 
 A report writes each section as its own Parquet table under ``out_dir/<report>/<section>``
 (replacing the previous run) and returns a manifest: one row per section with its row count
-and location. Sections that read the same selection share one materialised copy of it (the
-selection is written to the checkpoint folder once), so a report scans its input once.
+and location. Sections read the stored tables directly (column pruning keeps each scan to the
+columns it needs); a derived selection shared by several sections is written once to the
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def write_report(spark: SparkSession, name: str, sections: Sequence[Section], ou
 def raw_profile_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile of the raw feed: shape, numeric and text descriptions, missing, duplicate and
     cardinality reports, top values, head and tail."""
-    raw = cut_lineage(read_table(spark, base_dir, "track_rows"))
+    raw = read_table(spark, base_dir, "track_rows")
     sections: list[Section] = [
         ("shape", lambda: profiling.table_shape(raw)),
         ("describe_numeric", lambda: profiling.describe_numeric(raw)),
@@ -60,7 +61,7 @@ def raw_profile_report(spark: SparkSession, base_dir: str, out_dir: str | None =
 def eda_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exploratory analysis of the stored catalogue: distributions, box figures, correlations,
     top-k rankings, pivots and pair-plot points."""
-    cat = cut_lineage(read_table(spark, base_dir, "catalog_tracks"))
+    cat = read_table(spark, base_dir, "catalog_tracks")
     sections: list[Section] = [
         ("popularity_histogram", lambda: stats.histogram(cat, "popularity", 50)),
         ("popularity_density", lambda: stats.density_1d(cat, "popularity")),
@@ -116,7 +117,7 @@ def _pair_diagonal(cat: DataFrame) -> DataFrame:
 def insights_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Statistical insights: target correlations, cohort profiles, genre trend slopes, density
     regions of the two cohorts, artist consistency and duration effects."""
-    cat = cut_lineage(read_table(spark, base_dir, "catalog_tracks"))
+    cat = read_table(spark, base_dir, "catalog_tracks")
     pop = F.col("popularity")
     cohorts = cat.withColumn("cohort", F.when(pop >= 67, F.lit("high")).when(pop <= 33, F.lit("low")))
     sections: list[Section] = [
@@ -165,7 +166,7 @@ def trend_page(spark: SparkSession, base_dir: str, lo: int = 2015, hi: int = 202
     frequent genres, and yearly means of the audio features."""
     from tunescope.functions.numeric import exact_avg
 
-    cat = cut_lineage(read_table(spark, base_dir, "catalog_tracks"))
+    cat = read_table(spark, base_dir, "catalog_tracks")
     sections: list[Section] = [
         ("popularity_band", lambda: stats.yearly_band(cat, lo, hi)),
         ("genre_volume", lambda: selection.range_filter(selection.keep_top_categories(cat, "genre", 5), "release_year", lo, hi)
