@@ -1,14 +1,16 @@
 """Report runs: several results computed over one selection and stored together.
 
-A report writes each section as its own Parquet table under ``out_dir/<report>/<section>``
-(replacing the previous run) and returns a manifest: one row per section with its row count
-and location. Sections read the stored tables directly (column pruning keeps each scan to the
+A report writes each section as its own Parquet table under
+``out_dir/<report>/run-<id>/<section>`` (a new folder per run; earlier runs are left as they
+are) and returns a manifest: one row per section with its row count and location. Sections read the stored tables directly (column pruning keeps each scan to the
 columns it needs); a derived selection shared by several sections is written once to the
 checkpoint folder.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +27,12 @@ Section = tuple[str, Callable[[], DataFrame]]
 
 def write_report(spark: SparkSession, name: str, sections: Sequence[Section], out_dir: str | None) -> DataFrame:
     """Write every section and return the manifest (section, rows, path)."""
-    root = f"{(out_dir or output_root(spark)).rstrip('/')}/{name}"
+    run = f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    root = f"{(out_dir or output_root(spark)).rstrip('/')}/{name}/{run}"
     manifest = []
     for section, build in sections:
         path = f"{root}/{section}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.mode("errorifexists").parquet(path)
         manifest.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(section).alias("section"), "rows", F.lit(path).alias("path")
