@@ -31,15 +31,20 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set one under the output root only when none is configured."""
+    """The configured shared checkpoint folder (``spark.checkpoint.dir``), stable across
+    applications; a folder under the output root only when the cluster names none."""
+    root = _conf(spark, "spark.checkpoint.dir")
+    if root is None:
+        root = output_root(spark) + "/_checkpoints"
+    return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's RDD checkpoints at the shared folder when nothing has yet."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or _conf(spark, "spark.checkpoint.dir")
-    if current is None:
-        current = output_root(spark) + "/_checkpoints"
-        sc.setCheckpointDir(current)
-    elif sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -49,5 +54,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     rows numbered from range-partition offsets), and to keep retried stages from recomputing a
     long lineage after an executor is lost.
     """
-    checkpoint_root(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
