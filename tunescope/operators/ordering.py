@@ -31,9 +31,25 @@ def with_global_position(
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id())
-    w = Window.partitionBy("__pid").orderBy(*order)
-    local = ranged.withColumn("__idx", F.row_number().over(w) - 1)
+    if prefix_of is None:
+        # Sorted within each range partition, the generated id is (partition << 33) + index:
+        # positions need no further shuffle.
+        ranged = (
+            df.repartitionByRange(parts, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("__mid", F.monotonically_increasing_id())
+            .withColumn("__pid", F.shiftright("__mid", 33).cast("int"))
+        )
+        local = ranged.withColumn("__idx", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))).drop("__mid")
+        ranged = ranged.drop("__mid")
+        # The id depends on the physical layout: write the rows once so every consumer (the
+        # partition totals and the numbered rows) sees the same layout.
+        local = cut_lineage(local)
+        ranged = local
+    else:
+        ranged = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id())
+        w = Window.partitionBy("__pid").orderBy(*order)
+        local = ranged.withColumn("__idx", F.row_number().over(w) - 1)
     aggs = [F.count(F.lit(1)).alias("__cnt")]
     if prefix_of is not None:
         val = F.coalesce(F.col(prefix_of).cast(EXACT_SUM_TYPE), F.lit(0).cast(EXACT_SUM_TYPE))
@@ -55,4 +71,5 @@ def with_global_position(
     if prefix_of is not None:
         out = out.withColumn(prefix_col, F.col("__soff") + F.col("__lsum"))
     out = out.drop("__pid", "__idx", "__off", "__cnt", "__lsum", "__psum", "__soff")
-    return cut_lineage(out) if checkpoint else out
+    # Without a prefix the numbered rows are already written; a narrow projection remains.
+    return cut_lineage(out) if checkpoint and prefix_of is not None else out
