@@ -241,3 +241,59 @@ def test_join_small_paths_agree(spark):
     salted = join_small(big, small, ["k"], max_rows=1, salts=7)
     assert broadcast.count() == salted.count() == 3334
     assert broadcast.exceptAll(salted).count() == 0
+
+
+def test_densities_integrate_to_one(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [(rnd.gauss(50, 12), rnd.random(), rnd.random(), "high" if i % 2 else "low") for i in range(3000)]
+    df = spark.createDataFrame(rows, "popularity double, danceability double, energy double, cohort string")
+    d1 = stats.density_1d(df, "popularity").collect()
+    step = d1[1].x - d1[0].x
+    assert abs(sum(r.density for r in d1) * step - 1.0) < 0.01
+    d2 = stats.density_2d(df, grid=40).collect()
+    for cohort in ("high", "low"):
+        pts = [r for r in d2 if r.cohort == cohort]
+        xs = sorted({r.x for r in pts})
+        ys = sorted({r.y for r in pts})
+        mass = sum(r.density for r in pts) * (xs[1] - xs[0]) * (ys[1] - ys[0])
+        assert abs(mass - 1.0) < 0.05
+        by_density = sorted(pts, key=lambda r: r.density)
+        bands = [r.band for r in by_density]
+        assert bands == sorted(bands)
+
+
+def test_constant_column_has_no_density(spark):
+    df = spark.createDataFrame([(5.0,), (5.0,), (5.0,)], "popularity double")
+    assert stats.density_1d(df, "popularity").count() == 0
+
+
+def test_pairwise_points_come_from_drawn_rows(spark, data_root):
+    from tunescope.plans import catalogue
+    from tunescope.sources.tables import read_table
+
+    base = f"{data_root}/sf0.001"
+    pts = catalogue.pairwise_points(spark, base, n=50, seed=42).collect()
+    drawn = {r.track_id: r for r in selection.sample_rows(read_table(spark, base, "catalog_tracks"), 50, 42).collect()}
+    assert len(pts) == 6 * len(drawn)
+    for p in pts:
+        row = drawn[p.track_id]
+        assert (row[p.x_feature], row[p.y_feature], row.popularity_tier) == (p.x, p.y, p.popularity_tier)
+
+
+def test_violin_is_density_and_box_per_top_genre(spark, data_root):
+    from tunescope.plans import catalogue
+    from tunescope.sources.tables import read_table
+
+    base = f"{data_root}/sf0.01"
+    violin = catalogue.violin_stats(spark, base).collect()
+    cat = read_table(spark, base, "catalog_tracks")
+    top = [r.value for r in selection.top_categories(cat, "genre", 5).collect()]
+    assert [r.genre for r in violin][::100] == top
+    one = cat.where(F.col("genre") == top[0])
+    curve = stats.density_1d(one, "popularity", 100, cut=2.0).collect()
+    box = stats.box_stats(one, ["popularity"]).first()
+    first = [r for r in violin if r.genre == top[0]]
+    assert [round(r.density, 12) for r in first] == [round(r.density, 12) for r in curve]
+    assert (first[0].q1, first[0].median, first[0].q3) == (box.q1, box.median, box.q3)
