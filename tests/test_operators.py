@@ -297,3 +297,17 @@ def test_violin_is_density_and_box_per_top_genre(spark, data_root):
     first = [r for r in violin if r.genre == top[0]]
     assert [round(r.density, 12) for r in first] == [round(r.density, 12) for r in curve]
     assert (first[0].q1, first[0].median, first[0].q3) == (box.q1, box.median, box.q3)
+
+
+def test_ranged_quantiles_match_buffered_on_the_feed(spark, data_root):
+    from tunescope.operators.quantiles import column_quantiles
+    from tunescope.sources.tables import NUMERIC_RAW_COLUMNS, read_table
+
+    raw = read_table(spark, f"{data_root}/sf0.01", "track_rows")
+    probs = [0.25, 0.5, 0.75]
+    cols = list(NUMERIC_RAW_COLUMNS)
+    buffered = {(r.column_name, r.prob): (r.quantile, r.n) for r in column_quantiles(raw, cols, probs).collect()}
+    ranged = {(r.column_name, r.prob): (r.quantile, r.n) for r in column_quantiles(raw, cols, probs, max_buffer=100).collect()}
+    assert buffered.keys() == ranged.keys()
+    for k, (q, n) in buffered.items():
+        assert ranged[k][1] == n and math.isclose(ranged[k][0], q, rel_tol=1e-12, abs_tol=1e-12), k
