@@ -101,6 +101,7 @@ def distinct_values(spark: SparkSession, base_dir: str, column: str = "artist_na
 
 
 def yearly_popularity_band(spark: SparkSession, base_dir: str, lo: int = 2015, hi: int = 2025) -> DataFrame:
+    """Per release year in [lo, hi]: mean popularity, its sample deviation and the band around it."""
     return stats.yearly_band(_cat(spark, base_dir), lo, hi)
 
 
@@ -119,6 +120,7 @@ def genre_volume_by_year(spark: SparkSession, base_dir: str, lo: int = 2015, hi:
 def features_by_year(
     spark: SparkSession, base_dir: str, lo: int = 2015, hi: int = 2025, features: Sequence[str] = AUDIO_FEATURES
 ) -> DataFrame:
+    """Yearly means of the audio features within [lo, hi]."""
     df = selection.range_filter(_cat(spark, base_dir), "release_year", lo, hi)
     return df.groupBy("release_year").agg(*[exact_avg(f).alias(f) for f in features]).orderBy("release_year")
 
@@ -185,26 +187,33 @@ def head_to_head(spark: SparkSession, base_dir: str, artist1: str | None = None,
 
 
 def top_artists_by_popularity(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The n artists with at least five tracks and the highest rounded mean popularity (ties by
+    name), with their stored-rollup figures."""
     return tracks.top_artists_by_popularity(_cat(spark, base_dir), n)
 
 
 def genre_audio_profile(spark: SparkSession, base_dir: str, genre: str = "Jazz") -> DataFrame:
+    """One genre's track count and rounded audio means; no row when the genre has no tracks."""
     return tracks.genre_audio_profile(_cat(spark, base_dir), genre)
 
 
 def popularity_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks and rounded percentage per stored popularity tier, in Low, Medium, High order."""
     return tracks.popularity_distribution(_cat(spark, base_dir))
 
 
 def yearly_trends(spark: SparkSession, base_dir: str, lo: int = 2015, hi: int = 2025) -> DataFrame:
+    """Per release year in [lo, hi]: track count and rounded audio means, by year."""
     return tracks.yearly_trends(_cat(spark, base_dir), lo, hi)
 
 
 def top_danceable_tracks(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The n tracks above popularity 50 with the highest rounded danceability."""
     return tracks.top_danceable_tracks(_cat(spark, base_dir), n)
 
 
 def genre_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every genre's audio profile, most popular first."""
     return tracks.genre_comparison(_cat(spark, base_dir))
 
 
@@ -219,18 +228,22 @@ def artist_deep_dive(spark: SparkSession, base_dir: str, term: str | None = None
 
 
 def popularity_by_genre_year(spark: SparkSession, base_dir: str, lo: int = 2015, hi: int = 2025) -> DataFrame:
+    """Track count and rounded mean popularity per (release year, genre) in [lo, hi]."""
     return tracks.popularity_by_genre_year(_cat(spark, base_dir), lo, hi)
 
 
 def duration_vs_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track count and rounded mean popularity per one-minute duration band."""
     return tracks.duration_vs_popularity(_cat(spark, base_dir))
 
 
 def flag_near_best_durations(spark: SparkSession, base_dir: str, ratio: float = 0.95) -> DataFrame:
+    """The duration bands with a flag for a rounded mean within ``ratio`` of the best band's."""
     return tracks.flag_near_best_durations(_cat(spark, base_dir), ratio)
 
 
 def explicit_content_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Explicit against clean tracks: counts and rounded means."""
     return tracks.explicit_content_analysis(_cat(spark, base_dir))
 
 
@@ -244,48 +257,60 @@ def explorer_filter(
     years: tuple[int, int] = (2018, 2025),
     popularity: tuple[float, float] = (0, 100),
 ) -> DataFrame:
+    """The explorer's selection: chosen genres (default: the first five), a year range and a
+    popularity range, all inclusive."""
     return selection.explorer_filter(_cat(spark, base_dir), genres, years, popularity)
 
 
 def release_year_range(spark: SparkSession, base_dir: str, lo: int = 2015, hi: int = 2025) -> DataFrame:
+    """Tracks released in [lo, hi]; unknown years are left out."""
     return selection.range_filter(_cat(spark, base_dir), "release_year", lo, hi)
 
 
 def popularity_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks in the high (>= 67) or low (<= 33) popularity cohort, labelled."""
     return selection.popularity_cohorts(_cat(spark, base_dir))
 
 
 def keep_top_genres(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Tracks of the k most frequent genres of the whole catalogue."""
     return selection.keep_top_categories(_cat(spark, base_dir), "genre", k)
 
 
 def top_by_count(spark: SparkSession, base_dir: str, column: str = "artist_name", k: int = 15) -> DataFrame:
+    """The k most frequent values of a column (default: the 15 artists with most tracks)."""
     return selection.top_categories(_cat(spark, base_dir), column, k).orderBy("rank")
 
 
 def top_by_mean(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k genres with the highest mean popularity, listed from lowest to highest."""
     return selection.top_by_mean(_cat(spark, base_dir), "genre", "popularity", k)
 
 
 def most_consistent_artists(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k prolific artists (ten or more tracks) whose popularity varies least."""
     return stats.most_consistent_artists(_cat(spark, base_dir), k)
 
 
 def artist_tracks(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
+    """One artist's tracks, most popular first (default: the most-tracked artist)."""
     df = _cat(spark, base_dir)
     name = name if name is not None else _headline_artist(df)
     return selection.artist_tracks(df, name)
 
 
 def sample_rows(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """A repeatable seeded sample of exactly min(n, rows) catalogue rows."""
     return selection.sample_rows(_cat(spark, base_dir), n, seed)
 
 
 def pairwise_points(spark: SparkSession, base_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
+    """Pair-plot points of a seeded sample for every lower-triangle pair of four audio features."""
     return selection.pairwise_points(_cat(spark, base_dir), n, seed)
 
 
 def load_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored catalogue with real dates, nulls for stored 'nan' text, boolean flags and tier ranks."""
     return load_catalogue_op(_cat(spark, base_dir))
 
 
@@ -293,18 +318,22 @@ def load_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, base_dir: str, column: str = "popularity", bins: int = 50) -> DataFrame:
+    """Equal-width histogram of a column (every bin listed) with its exact mean and median."""
     return stats.histogram(_cat(spark, base_dir), column, bins)
 
 
 def grouped_histogram(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
+    """Popularity histogram per popularity tier on shared edges."""
     return stats.grouped_histogram(_cat(spark, base_dir), "popularity", "popularity_tier", TIER_LABELS, bins)
 
 
 def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot figures of the five audio features."""
     return stats.box_stats(_cat(spark, base_dir))
 
 
 def density_1d(spark: SparkSession, base_dir: str, column: str = "popularity", points: int = 200) -> DataFrame:
+    """Gaussian kernel density of a column on an even grid (Scott's bandwidth)."""
     return stats.density_1d(_cat(spark, base_dir), column, points)
 
 
@@ -344,6 +373,7 @@ CORRELATION_COLUMNS = (
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlations among eight numeric columns, every ordered pair."""
     return stats.correlation_matrix(_cat(spark, base_dir), CORRELATION_COLUMNS)
 
 
@@ -351,35 +381,43 @@ TARGET_FEATURES = ("danceability", "energy", "loudness", "instrumentalness", "te
 
 
 def target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of six audio features with popularity, ranked from most negative."""
     return stats.target_correlation(_cat(spark, base_dir), TARGET_FEATURES, "popularity")
 
 
 def artist_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per artist: track count, mean popularity, its spread, and the prolific / one-hit cohort."""
     return stats.artist_consistency(_cat(spark, base_dir))
 
 
 def cohort_histograms(spark: SparkSession, base_dir: str, bins: int = 30) -> DataFrame:
+    """Histograms of prolific artists' spread and of one-hit artists' popularity."""
     return stats.cohort_histograms(_cat(spark, base_dir), bins)
 
 
 def cohort_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of six audio features in the high and the low popularity cohort."""
     return stats.cohort_profile(_cat(spark, base_dir), TARGET_FEATURES)
 
 
 def trend_slopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre, the least-squares trend of its yearly rounded mean popularity, ranked."""
     yearly = tracks.popularity_by_genre_year(_cat(spark, base_dir))
     return stats.trend_slopes(yearly, "genre")
 
 
 def sweet_spot_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many high-popularity tracks are both danceable (> 0.5) and energetic (> 0.4)."""
     return stats.sweet_spot_share(_cat(spark, base_dir))
 
 
 def cohort_quartile_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles of danceability and energy among high-popularity tracks."""
     return stats.cohort_quartile_range(_cat(spark, base_dir))
 
 
 def moving_average(spark: SparkSession, base_dir: str, size: int = 300) -> DataFrame:
+    """Centred moving mean of popularity over tracks sorted by duration, mirrored at the ends."""
     return stats.moving_average(_cat(spark, base_dir), "popularity", ("duration_min", "track_id", "popularity"), size)
 
 
@@ -387,14 +425,17 @@ def moving_average(spark: SparkSession, base_dir: str, size: int = 300) -> DataF
 
 
 def pivot_genre_volume(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Year by top-genre track counts (2015-2025), empty cells as 0."""
     return reshape.pivot_genre_volume(_cat(spark, base_dir), k)
 
 
 def pivot_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year by month mean danceability (2015-2025), empty cells null."""
     return reshape.pivot_year_month(_cat(spark, base_dir))
 
 
 def pivot_genre_popularity(spark: SparkSession, base_dir: str, genres: Sequence[str] = reshape.TREND_GENRES) -> DataFrame:
+    """Yearly rounded mean popularity of five named genres, one column each."""
     yearly = tracks.popularity_by_genre_year(_cat(spark, base_dir))
     return reshape.pivot_long(yearly, "release_year", "genre", "avg_popularity", list(genres))
 

@@ -126,51 +126,65 @@ def clean_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw column's position, name and Spark type, with the feed's row and column counts."""
     return profiling.table_shape(_raw(spark, base_dir))
 
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum, exact quartiles and maximum of every numeric raw column
+    (null and NaN skipped)."""
     return profiling.describe_numeric(_raw(spark, base_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """As describe_numeric with sketch quartiles (rank error at most n / accuracy) for very large feeds."""
     return profiling.approx_describe_numeric(_raw(spark, base_dir), accuracy=accuracy)
 
 
 def describe_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per text column: filled count, distinct count, most frequent value (ties: smallest) and its count."""
     return profiling.describe_text(_raw(spark, base_dir))
 
 
 def missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns with missing cells (null, or NaN in floating columns), most first, with percentages and
+    the feed's total."""
     return profiling.missing_report(_raw(spark, base_dir))
 
 
 def duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows repeating an earlier row in every column, and their share of the feed."""
     return profiling.duplicate_report(_raw(spark, base_dir))
 
 
 def cardinality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct non-null values per column, most first."""
     return profiling.cardinality_report(_raw(spark, base_dir))
 
 
 def approx_cardinality_report(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimates of distinct values per column, for very large feeds."""
     return profiling.approx_cardinality_report(_raw(spark, base_dir), rsd)
 
 
 def top_values(spark: SparkSession, base_dir: str, k: int = 10, max_cardinality: int = 500) -> DataFrame:
+    """The k most frequent values of each text column with fewer than max_cardinality values."""
     return profiling.top_values(_raw(spark, base_dir), k, max_cardinality)
 
 
 def head_tail(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first and last n raw rows ordered by track_id, then every other column (nulls last)."""
     return selection.head_tail(_raw(spark, base_dir), n, "track_id")
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw feed against its cleaned form: rows, columns, missing cells, repeats, date type."""
     raw = _raw(spark, base_dir)
     return profiling.quality_report(raw, clean_tracks_op(raw))
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, missing cells, added columns and filled cells before and after each cleaning step."""
     return cleaning_audit_op(_raw(spark, base_dir))
 
 
