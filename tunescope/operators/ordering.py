@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunescope.functions.numeric import EXACT_SUM_TYPE
-from tunescope.session import cut_lineage
+from tunescope.session import cut_lineage, shuffle_partitions
 
 
 def with_global_position(
@@ -29,7 +29,7 @@ def with_global_position(
     columns say otherwise). With ``prefix_of``, also add the exact running sum of that column
     through each row (inclusive)."""
     spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    parts = shuffle_partitions(spark)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     if prefix_of is None:
         # Sorted within each range partition, the generated id is (partition << 33) + index:

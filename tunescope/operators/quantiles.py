@@ -20,13 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunescope.session import cut_lineage
+from tunescope.session import cut_lineage, shuffle_partitions
 
 _SYNTH = "__all"
 
 
 def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return shuffle_partitions(df.sparkSession)
 
 
 def exact_quantiles(

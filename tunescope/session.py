@@ -21,6 +21,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count (the default parallelism when it is not a number,
+    as with an automatic setting)."""
+    value = _conf(spark, "spark.sql.shuffle.partitions")
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which the load jobs replace their stored tables and exports."""
     root = _conf(spark, OUTPUT_DIR_CONF)
