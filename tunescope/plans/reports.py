@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,22 @@ def write_report(spark: SparkSession, name: str, sections: Sequence[Section], ou
     """Write every section and return the manifest (section, rows, path)."""
     run = f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     root = f"{(out_dir or output_root(spark)).rstrip('/')}/{name}/{run}"
-    manifest = []
-    for section, build in sections:
+
+    def write(section: str, build: Callable[[], DataFrame]) -> str:
         path = f"{root}/{section}"
         build().write.mode("errorifexists").parquet(path)
-        manifest.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(section).alias("section"), "rows", F.lit(path).alias("path")
-            )
+        return path
+
+    # Sections are independent jobs: submit several at once so the cluster is kept busy.
+    with ThreadPoolExecutor(max_workers=min(4, len(sections))) as pool:
+        paths = [pool.submit(write, section, build) for section, build in sections]
+        paths = [p.result() for p in paths]
+    manifest = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(section).alias("section"), "rows", F.lit(path).alias("path")
         )
+        for (section, _), path in zip(sections, paths)
+    ]
     out = manifest[0]
     for m in manifest[1:]:
         out = out.unionByName(m)
