@@ -311,3 +311,16 @@ def test_ranged_quantiles_match_buffered_on_the_feed(spark, data_root):
     assert buffered.keys() == ranged.keys()
     for k, (q, n) in buffered.items():
         assert ranged[k][1] == n and math.isclose(ranged[k][0], q, rel_tol=1e-12, abs_tol=1e-12), k
+
+
+def test_describe_paths_agree(spark, data_root):
+    from tunescope.operators import profiling
+    from tunescope.sources.tables import read_table
+
+    raw = read_table(spark, f"{data_root}/sf0.01", "track_rows")
+    fused = [tuple(r) for r in profiling.describe_numeric(raw).collect()]
+    split = [tuple(r) for r in profiling.describe_numeric(raw, max_buffer=100).collect()]
+    assert len(fused) == len(split) == 11
+    for a, b in zip(fused, split):
+        assert a[0] == b[0] and a[1] == b[1]
+        assert all(x == y or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-12)) for x, y in zip(a[2:], b[2:]))

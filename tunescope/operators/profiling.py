@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tunescope.functions.numeric import exact_avg, nan_to_null, round_half_even
 from tunescope.operators.cleaning import dedupe_rows, numeric_columns, text_columns
-from tunescope.operators.quantiles import approx_column_quantiles, column_quantiles
+from tunescope.operators.quantiles import column_quantiles, fits_buffer, unpivot_values
 
 _FLOATS = (T.FloatType, T.DoubleType)
 
@@ -88,19 +88,59 @@ def _with_quartiles(stats: DataFrame, q: DataFrame, columns: Sequence[str]) -> D
     )
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return unpivot_values(df, columns).where(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+def _long_describe(values: DataFrame, quartiles: Column, columns: Sequence[str]) -> DataFrame:
+    """One aggregate per column over the long form: the statistics and the quartile array."""
+    agg = values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"),
+        exact_avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        quartiles.alias("__q"),
+    )
+    names = values.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (
+        names.join(agg, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+            "mean",
+            "std",
+            "min",
+            F.col("__q")[0].alias("q25"),
+            F.col("__q")[1].alias("q50"),
+            F.col("__q")[2].alias("q75"),
+            "max",
+        )
+        .orderBy(_positions(columns))
+    )
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, max_buffer: int = 1_000_000) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each numeric column
-    (columns marked categorical are left out by default; null and NaN are skipped)."""
+    (columns marked categorical are left out by default; null and NaN are skipped).
+
+    When no column has more than ``max_buffer`` values, everything is one aggregate per column;
+    otherwise the quartiles come from the distributed exact quantile operator.
+    """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    q = column_quantiles(df, columns, [0.25, 0.5, 0.75])
+    values = _long_values(df, columns)
+    if fits_buffer(values, ["column_name"], max_buffer):
+        return _long_describe(values, F.percentile("value", [0.25, 0.5, 0.75]), columns)
+    q = column_quantiles(df, columns, [0.25, 0.5, 0.75], max_buffer=max_buffer)
     return _with_quartiles(_describe_stats(df, columns), q, columns)
 
 
 def approx_describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10000) -> DataFrame:
-    """As :func:`describe_numeric`, with sketch-based quartiles (rank error <= n / accuracy)."""
+    """As :func:`describe_numeric`, with sketch-based quartiles (rank error <= n / accuracy),
+    all in one aggregate per column."""
     columns = list(columns) if columns is not None else numeric_columns(df)
-    q = approx_column_quantiles(df, columns, [0.25, 0.5, 0.75], accuracy)
-    return _with_quartiles(_describe_stats(df, columns), q, columns)
+    values = _long_values(df, columns)
+    return _long_describe(values, F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy), columns)
 
 
 def _text_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:

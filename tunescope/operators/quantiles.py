@@ -64,8 +64,7 @@ def exact_quantiles(
     # row count settles most inputs, and then Spark's percentile reads the values directly (its
     # partial aggregation already combines repeated values map-side). Distinct values are
     # counted only when some group has more rows. Either check returns one small row at most.
-    big_rows = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(max_buffer))
-    if big_rows.limit(1).count() == 0:
+    if fits_buffer(base, groups, max_buffer):
         result = _buffered_quantiles(base, groups, probs, weight=None)
     else:
         counts = base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt"))
@@ -84,6 +83,13 @@ def exact_quantiles(
     return result
 
 
+def fits_buffer(values: DataFrame, groups: Sequence[str], max_buffer: int = 1_000_000) -> bool:
+    """True when no group has more than ``max_buffer`` rows (one small job: at most one row
+    comes back), so an exact ``percentile`` per group holds a bounded buffer."""
+    big = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(max_buffer))
+    return big.limit(1).count() == 0
+
+
 def _buffered_quantiles(
     counts: DataFrame, groups: list[str], probs: Sequence[float], weight: str | None = "__cnt"
 ) -> DataFrame:
