@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunescope.operators.joins import join_small
 from tunescope.session import cut_lineage, shuffle_partitions
 
 _SYNTH = "__all"
@@ -142,8 +143,8 @@ def _ranged_quantiles(counts: DataFrame, groups: list[str], probs: Sequence[floa
     located = targets.join(offsets.select(*groups, "__pid", "__off", "__tot"), groups).where(
         (F.col("__rank") >= F.col("__off")) & (F.col("__rank") < F.col("__off") + F.col("__tot"))
     )
-    # located holds at most two rows per requested quantile: broadcast it.
-    hits = numbered.join(F.broadcast(located), groups + ["__pid"]).where(
+    # located holds at most two rows per group and requested quantile: broadcast after a check.
+    hits = join_small(numbered, located, groups + ["__pid"]).where(
         (F.col("__rank") >= F.col("__off") + F.col("__cum") - F.col("__cnt"))
         & (F.col("__rank") < F.col("__off") + F.col("__cum"))
     )

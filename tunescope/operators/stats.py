@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tunescope.functions.numeric import EXACT_SUM_TYPE, exact_avg, nan_to_null
 from tunescope.operators.joins import join_small
 from tunescope.operators.ordering import with_global_position
+from tunescope.session import cut_lineage
 from tunescope.operators.quantiles import column_quantiles, exact_quantiles
 
 # ----------------------------------------------------------------- histograms
@@ -212,7 +213,8 @@ def density_1d(
         .withColumn("__step", (F.col("__max") - F.col("__min") + 2 * cut * F.col("__h")) / F.lit(float(points - 1)))
     )
     weighted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("__w"))
-    joined = weighted.join(F.broadcast(stats), keys) if keys else weighted.crossJoin(F.broadcast(stats))
+    # One statistics row per group: checked before broadcasting when there are groups.
+    joined = join_small(weighted, stats, keys) if keys else weighted.crossJoin(F.broadcast(stats))
     x = F.col("__g0") + (F.col("point_no") - 1) * F.col("__step")
     contrib = (
         joined.withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
@@ -285,8 +287,9 @@ def density_2d(
     cell_x = F.when(lx > 0, F.least(F.floor((F.col("__x") - F.col("__xmin")) / lx), F.lit(lattice - 1))).otherwise(0)
     cell_y = F.when(ly > 0, F.least(F.floor((F.col("__y") - F.col("__ymin")) / ly), F.lit(lattice - 1))).otherwise(0)
     # Lattice cells carry the weighted centroid of their points.
+    stats = cut_lineage(stats)
     cells = (
-        pts.join(F.broadcast(stats), cohort_col)
+        join_small(pts, stats, [cohort_col])
         .withColumn("__cx", cell_x)
         .withColumn("__cy", cell_y)
         .groupBy(cohort_col, "__cx", "__cy")
@@ -294,7 +297,7 @@ def density_2d(
     )
     gi = F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))
     mesh = (
-        cells.join(F.broadcast(stats), cohort_col)
+        join_small(cells, stats, [cohort_col])
         .withColumn("i", gi)
         .withColumn("j", gi)
         .withColumn("gx", F.col("__gx0") + F.col("i") * F.col("__sx"))
