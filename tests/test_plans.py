@@ -11,20 +11,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        catalogue.top_artists_by_popularity,
-        catalogue.genre_comparison,
-        catalogue.yearly_trends,
-        catalogue.correlation_matrix,
-        catalogue.density_1d,
-        raw_feed.describe_text,
-        raw_feed.missing_report,
-        requests.artist_search_counts,
-        requests.explorer_filter_counts,
-    ],
-)
+JOBS = [
+    getattr(mod, name)
+    for mod in (catalogue, raw_feed, requests)
+    for name in sorted(dir(mod))
+    if not name.startswith("_")
+    and callable(getattr(mod, name))
+    and getattr(getattr(mod, name), "__module__", "") == mod.__name__
+    and name not in ("read_table",)
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_evaluation(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
