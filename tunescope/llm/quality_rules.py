@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tunescope.llm.tokens import WHITE_SPACE, Words, lines_of, mix, pieces, shingle_hashes, text_buffer, words_of
 
 BUCKETS = 1 << 18
-#: Weight, in n-grams, of the raw distribution in the trusted one. A rare n-gram that the trusted
-#: documents happen to lack so says little, a frequent one that they avoid says much.
-PRIOR_PER_BUCKET = 4.0
-THRESHOLD = -0.25
+#: N-grams of each bucket that are taken to be as common in trusted as in all documents. A rare
+#: n-gram that the trusted documents happen to lack so says little, a frequent one says much.
+NEUTRAL = 20.0
+THRESHOLD = -0.2
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -76,41 +76,43 @@ def _ngram_buckets(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return grams.astype(np.int64), np.concatenate((rows, rows[1:][rows[1:] == rows[:-1]]))
 
 
-def ngram_log_ratios(docs: DataFrame, trusted: str, buckets: int) -> np.ndarray:
-    """Per bucket, the log of its share in the trusted documents over its share in all documents.
-    Each task sums its rows into one pair of arrays of fixed length before anything moves."""
+def _ngram_counts(docs: DataFrame, buckets: int) -> np.ndarray:
+    """How often the n-grams of each bucket occur in ``docs``. Each task sums its rows into an array
+    of fixed length before anything moves."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, buckets))
+        sums = np.zeros(buckets)
         for batch in pieces(batches, "text"):
-            grams, rows = _ngram_buckets(words_of(*text_buffer(batch.column("text")), lower=False), buckets)
-            good = batch.column("trusted").fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
-            sums += [np.bincount(grams, minlength=buckets), np.bincount(grams[good[rows]], minlength=buckets)]
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])], names=["bucket", "raw", "good"])
-
-    rows = docs.select(F.col("text").cast("string"), F.col(trusted).cast("boolean").alias("trusted"))
-    counts = rows.mapInArrow(count, "bucket long, raw double, good double").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
-    raw, good = np.zeros(buckets), np.zeros(buckets)
-    raw[counts["bucket"]], good[counts["bucket"]] = counts["raw"], counts["good"]
+            sums += np.bincount(_ngram_buckets(words_of(*text_buffer(batch.column("text")), lower=False), buckets)[0], minlength=buckets)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], names=["bucket", "n"])
+
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n double").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(buckets)
+    out[counts["bucket"]] = counts["n"]
+    return out
+
+
+def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> np.ndarray:
+    """Per bucket, the log of its share in the trusted documents over its share in all documents."""
+    raw, good = _ngram_counts(docs, buckets), _ngram_counts(trusted, buckets)
     if not good.sum():
         return np.zeros(buckets, dtype=np.float32)
-    raw = (raw + 0.5) / (raw.sum() + 0.5 * buckets)
-    weight = PRIOR_PER_BUCKET * buckets
-    return np.log((good + weight * raw) / (good.sum() + weight) / raw).astype(np.float32)
+    share = good.sum() / raw.sum()
+    return np.log((good + NEUTRAL * share) / (raw + NEUTRAL) / share).astype(np.float32)
 
 
-def judge_quality(docs: DataFrame, trusted: str, threshold: float = THRESHOLD, min_words: int = 50, max_repeated: int = 50, buckets: int = BUCKETS) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, min_words: int = 50, max_repeated: int = 50, buckets: int = BUCKETS) -> DataFrame:
     """Judge every document by plain rules and by its likeness to trusted documents.
 
-    ``docs`` needs doc_id (an integer), text and a boolean column named by ``trusted``; other
-    columns are ignored. Returns per row: doc_id; n_words, word_chars, n_symbols, n_dup_lines and
+    ``docs`` needs doc_id (an integer) and text, ``trusted`` (some of them) text; other columns are
+    ignored. Returns per row: doc_id; n_words, word_chars, n_symbols, n_dup_lines and
     n_repeat_words (see ``text_statistics``); base_failed (fewer than ``min_words`` words, or more
     than ``max_repeated`` percent of them in repeated runs); kept (not base_failed, and a score of
     at least ``threshold``); score.
 
     A null or empty text has no words, fails and scores 0. Without any trusted text all scores are
-    0 and only the plain rules decide. A null mark is not trusted. Repeated rows are judged alike.
+    0 and only the plain rules decide. Repeated rows are judged alike.
     An empty table gives an empty result.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(ngram_log_ratios(docs, trusted, buckets))

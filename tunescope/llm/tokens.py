@@ -153,9 +153,9 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), firsts
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds at most ``limit`` bytes of ``column``, or one
-    row. It bounds the working arrays, which take several times the text."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20, rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece has at most ``rows`` rows and ``limit`` bytes of
+    ``column``, or one row. It bounds the working arrays, which take several times the text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -163,10 +163,28 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20)
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop
 
 
+def trigram_counts(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """Per text of a buffer, how often each of ``size`` hashed runs of three bytes occurs."""
+    texts = len(offsets) - 1
+    if len(data) < 3:
+        return np.zeros((texts, size), dtype=np.float32)
+    wide = data.astype(np.uint32)
+    grams = (wide[:-2] << np.uint32(16)) | (wide[1:-1] << np.uint32(8)) | wide[2:]
+    grams = (grams * np.uint32(0x9E3779B1)) >> np.uint32(12)
+    inside = np.ones(len(grams), dtype=bool)  # a run that reaches into the next text is none
+    for k in (1, 2):
+        at = offsets[1:-1] - k
+        inside[at[(at >= 0) & (at < len(grams))]] = False
+    rows = np.repeat(np.arange(texts), np.diff(offsets))[: len(grams)]
+    cells = rows * size + (grams % np.uint32(size)).astype(np.int64)
+    return np.bincount(cells[inside], minlength=texts * size).reshape(texts, size).astype(np.float32)
+
+
 def longs(hashes: np.ndarray) -> np.ndarray:
     """The same 64 bits as the signed integers that Spark stores."""
     return hashes.view(np.int64)
