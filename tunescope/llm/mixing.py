@@ -25,7 +25,7 @@ from tunescope.session import cut_lineage
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
 SWEEPS = 12
-#: Largest relative distance of a margin from its target that ends the fitting.
+#: The fitting ends when no value of a margin moves farther than this against another.
 CLOSE = 0.01
 _ADDED = {"n_tokens": T.LongType(), "topic": T.IntegerType()}
 _TOPIC_SIZE = 512
@@ -81,24 +81,28 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = SWEEP
 
     Shares are relative to those of the values that occur; a value without a target gets no weight.
     Ends after ``sweeps`` passes if the targets contradict each other; the last margin then fits."""
-    fitted = cells.withColumn("weight", F.col("n_tokens").cast("double"))
+    fitted = cells
+    for margin, target in targets.items():
+        wanted = target.filter("share > 0").select(F.col("value").alias("goal_of"))
+        fitted = fitted.join(wanted, F.col(margin).eqNullSafe(F.col("goal_of")), "left_semi")
+    fitted = cut_lineage(fitted.withColumn("weight", F.col("n_tokens").cast("double")))
     goals = {}
     for margin, target in targets.items():
-        goals[margin] = cut_lineage(target.filter("share > 0").select(F.col("value").alias("goal_of"), "share"))
-        fitted = fitted.join(goals[margin], F.col(margin).eqNullSafe(F.col("goal_of")), "left_semi")
-    fitted = cut_lineage(fitted)
+        present = fitted.select(F.col(margin).alias("present")).distinct()
+        goal = target.join(present, F.col("value").eqNullSafe(F.col("present")), "left_semi")
+        whole = goal.agg(F.sum("share")).first()[0]
+        goals[margin] = cut_lineage(goal.select("value", (F.col("share") / F.lit(whole)).alias("share")))
     for _ in range(sweeps):
-        moved = F.lit(0.0)
+        moved = 0.0
+        # Every step is written, so that no plan holds more than one.
         for margin, goal in goals.items():
-            sums = fitted.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("total")).join(goal, F.col("value").eqNullSafe(F.col("goal_of"))).drop("goal_of")
-            whole = sums.agg(F.sum("share").alias("all"))
-            sums = sums.crossJoin(F.broadcast(whole)).select("value", (F.col("share") / F.col("all") / F.col("total")).alias("factor"))
-            fitted = fitted.join(sums, F.col(margin).eqNullSafe(F.col("value"))).withColumn("weight", F.col("weight") * F.col("factor")).withColumn(f"moved_{margin}", F.col("factor")).drop("value", "factor")
-            moved = F.greatest(moved, F.abs(F.col(f"moved_{margin}") - 1))
-        fitted = cut_lineage(fitted.withColumn("moved", moved).drop(*[f"moved_{m}" for m in goals]))
-        largest = fitted.agg(F.max("moved")).first()[0]
-        fitted = fitted.drop("moved")
-        if largest is None or largest < CLOSE:
+            totals = fitted.groupBy(F.col(margin).alias("value_of")).agg(F.sum("weight").alias("total"))
+            factors = cut_lineage(goal.join(totals, F.col("value").eqNullSafe(F.col("value_of"))).select("value", (F.col("share") / F.col("total")).alias("factor")))
+            low, high = factors.agg(F.min("factor"), F.max("factor")).first()
+            moved = max(moved, high / low - 1) if low else moved
+            fitted = fitted.join(factors, F.col(margin).eqNullSafe(F.col("value")))
+            fitted = cut_lineage(fitted.withColumn("weight", F.col("weight") * F.col("factor")).drop("value", "factor"))
+        if moved < CLOSE:
             break
     return fitted
 
