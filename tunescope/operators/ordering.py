@@ -47,7 +47,8 @@ def with_global_position(
         local = cut_lineage(local)
         ranged = local
     else:
-        ranged = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id())
+        # Range bounds are sampled anew by each job: write the layout once, as above.
+        ranged = cut_lineage(df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id()))
         w = Window.partitionBy("__pid").orderBy(*order)
         local = ranged.withColumn("__idx", F.row_number().over(w) - 1)
     aggs = [F.count(F.lit(1)).alias("__cnt")]

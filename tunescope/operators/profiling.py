@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunescope.functions.numeric import exact_avg, nan_to_null, round_half_even
+from tunescope.functions.numeric import nan_to_null, round_half_even
 from tunescope.operators.cleaning import dedupe_rows, numeric_columns, text_columns
 from tunescope.operators.quantiles import column_quantiles, fits_buffer, unpivot_values
 
@@ -55,7 +55,7 @@ def _describe_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         v = nan_to_null(F.col(c).cast("double"))
         aggs += [
             F.count(v).alias(f"{c}__count"),
-            exact_avg(v).alias(f"{c}__mean"),
+            F.avg(v).alias(f"{c}__mean"),
             F.stddev_samp(v).alias(f"{c}__std"),
             F.min(v).alias(f"{c}__min"),
             F.max(v).alias(f"{c}__max"),
@@ -96,7 +96,7 @@ def _long_describe(values: DataFrame, quartiles: Column, columns: Sequence[str])
     """One aggregate per column over the long form: the statistics and the quartile array."""
     agg = values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"),
-        exact_avg("value").alias("mean"),
+        F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),

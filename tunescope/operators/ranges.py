@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 from tunescope.operators.joins import join_small
 
-# Floors are clamped to this range: selection bounds lie within 0..100, so anything below 0
-# or above 100 can only ever be excluded.
-FLOOR_MIN, FLOOR_MAX = -1, 101
-_KEY_STRIDE = 1000
-
 
 def _cells(tracks: DataFrame) -> DataFrame:
     pop = F.col("popularity").cast("double")
@@ -30,7 +25,7 @@ def _cells(tracks: DataFrame) -> DataFrame:
     ).select(
         "genre",
         F.col("release_year").cast("long").alias("y"),
-        F.least(F.greatest(f, F.lit(FLOOR_MIN)), F.lit(FLOOR_MAX)).alias("f"),
+        f.alias("f"),
         (pop == F.floor(pop)).alias("whole"),
     )
     per_genre = base.groupBy(F.lit(False).alias("all_genres"), "genre", "y", "f", "whole").agg(
@@ -46,33 +41,37 @@ def _cells(tracks: DataFrame) -> DataFrame:
 
 def cumulative_grids(tracks: DataFrame) -> DataFrame:
     """One row per (all_genres, genre, whole): year bounds and a map from
-    (year - ymin) * stride + (floor - FLOOR_MIN) to the count of tracks at or below both."""
+    (rank of the year, rank of the floor) to the count of tracks at or below both. Ranks are places
+    in the sorted lists ``years`` and ``floors`` of the values that occur, so that a stray value far
+    from the others adds one line to the grid and no more."""
     cells = _cells(tracks)
     keys = ["all_genres", "gkey", "whole"]
-    bounds = cells.groupBy(*keys, "genre").agg(F.min("y").alias("ymin"), F.max("y").alias("ymax"))
+    axes = cells.groupBy(*keys, "genre").agg(
+        F.sort_array(F.collect_set("y")).alias("years"), F.sort_array(F.collect_set("f")).alias("floors")
+    )
     dense = (
-        bounds.withColumn("y", F.explode(F.sequence("ymin", "ymax")))
-        .withColumn("f", F.explode(F.sequence(F.lit(FLOOR_MIN).cast("long"), F.lit(FLOOR_MAX).cast("long"))))
+        axes.withColumn("y", F.explode("years"))
+        .withColumn("f", F.explode("floors"))
         .join(cells.drop("genre"), keys + ["y", "f"], "left")
-        .select(*keys, "genre", "ymin", "ymax", "y", "f", F.coalesce("n", F.lit(0)).alias("n"))
+        .select(*keys, "genre", "years", "floors", "y", "f", F.coalesce("n", F.lit(0)).alias("n"))
     )
-    # Each window partition is one grid row or column: bounded by the year span or floor range.
+    # Each window partition is one grid row or column: bounded by the years or floors that occur.
     by_f = Window.partitionBy(*keys, "y").orderBy("f").rowsBetween(Window.unboundedPreceding, 0)
     by_y = Window.partitionBy(*keys, "f").orderBy("y").rowsBetween(Window.unboundedPreceding, 0)
     cum = dense.withColumn("c1", F.sum("n").over(by_f)).withColumn("c", F.sum("c1").over(by_y))
-    key = (F.col("y") - F.col("ymin")) * _KEY_STRIDE + (F.col("f") - FLOOR_MIN)
-    return cum.groupBy(*keys, "genre", "ymin", "ymax").agg(
-        F.map_from_entries(F.collect_list(F.struct(key, F.col("c")))).alias("grid")
-    )
+    # In order of year and floor, the counts are an array that is read by position.
+    ordered = F.sort_array(F.collect_list(F.struct("y", "f", "c")))
+    return cum.groupBy(*keys, "genre", "years", "floors").agg(F.transform(ordered, lambda x: x["c"]).alias("grid"))
 
 
-def _corner(y: Column, f: Column) -> Column:
-    """Cumulative count at (y, f) with clamping: below the grid is 0, above is the edge."""
-    yc = F.least(y, F.col("ymax"))
-    fc = F.least(f, F.lit(FLOOR_MAX))
-    key = (yc - F.col("ymin")) * _KEY_STRIDE + (fc - FLOOR_MIN)
-    inside = (y >= F.col("ymin")) & (f >= F.lit(FLOOR_MIN))
-    return F.when(inside, F.coalesce(F.element_at(F.col("grid"), key.cast("long")), F.lit(0))).otherwise(F.lit(0))
+def _at_or_below(values: str, bound: Column) -> Column:
+    return F.size(F.filter(values, lambda v: v <= bound))
+
+
+def _corner(years: Column, floors: Column) -> Column:
+    """Cumulative count of the first ``years`` years and ``floors`` floors."""
+    place = (years - 1) * F.size("floors") + floors
+    return F.when((years > 0) & (floors > 0), F.try_element_at("grid", place.cast("int"))).otherwise(F.lit(0))
 
 
 def explorer_filter_counts(tracks: DataFrame, filters: DataFrame) -> DataFrame:
@@ -98,12 +97,21 @@ def explorer_filter_counts(tracks: DataFrame, filters: DataFrame) -> DataFrame:
     wanted = per_genre.unionByName(everything).withColumn("gkey", F.coalesce("genre", F.lit(""))).drop("genre")
     # Few genre keys: broadcast the grids when bounded, else salt (see join_small).
     joined = join_small(wanted, grids.drop("genre"), ["all_genres", "gkey"]).select(
-        "filter_id", "y1", "y2", "p1", "p2", "whole", "ymin", "ymax", "grid"
+        "filter_id", "y1", "y2", "p1", "p2", "whole", "years", "floors", "grid"
     )
     f1 = F.col("p1")
     f2 = F.when(F.col("whole"), F.col("p2")).otherwise(F.col("p2") - 1)
     y1, y2 = F.col("y1"), F.col("y2")
-    rect = _corner(y2, f2) - _corner(y1 - 1, f2) - _corner(y2, f1 - 1) + _corner(y1 - 1, f1 - 1)
+    joined = joined.withColumns(
+        {
+            "to_year": _at_or_below("years", y2),
+            "before_year": _at_or_below("years", y1 - 1),
+            "to_floor": _at_or_below("floors", f2),
+            "before_floor": _at_or_below("floors", f1 - 1),
+        }
+    )
+    to_year, before_year, to_floor, before_floor = map(F.col, ("to_year", "before_year", "to_floor", "before_floor"))
+    rect = _corner(to_year, to_floor) - _corner(before_year, to_floor) - _corner(to_year, before_floor) + _corner(before_year, before_floor)
     valid = y1.isNotNull() & y2.isNotNull() & f1.isNotNull() & F.col("p2").isNotNull() & (y1 <= y2) & (f1 <= f2)
     counted = joined.select("filter_id", F.when(valid, rect).otherwise(F.lit(0)).alias("__n")).groupBy(
         "filter_id"

@@ -138,7 +138,7 @@ def head_tail(df: DataFrame, n: int = 5, order_by: str = "track_id") -> DataFram
 
 
 def sample_key(df: DataFrame, seed: int) -> Column:
-    """A seeded pseudo-random key from the row's content: the same seed and data give the same
+    """A seeded pseudo-random key from all columns of the row: the same seed and data give the same
     key on any partitioning; every row's key is equally likely to be small."""
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns])
 
@@ -148,9 +148,12 @@ def _unit(key: Column) -> Column:
     return (key.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
 
 
-def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42, row_id: str | None = None) -> DataFrame:
     """Exactly min(n, N) rows drawn without replacement, repeatable for a seed.
 
+    ``row_id`` names a column that tells repeated rows apart, so that each is drawn by itself; it
+    is not returned. Without it, equal rows are drawn one after the other.
+
     Rows are ranked by a seeded hash of their content and the n smallest are kept. To keep the
     final top-n small whatever the partition count, rows whose key lies above a threshold that
     leaves about 2n + 100 candidates are dropped first; the n smallest keys are always among the
@@ -161,13 +164,14 @@ def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     keyed = df.withColumn("__key", sample_key(df, seed))
     order = ["__key", *[F.col(c).asc_nulls_first() for c in df.columns]]
     total = df.count()
+    extra = [] if row_id is None else [row_id]
     if total <= n:
-        return df
+        return df.drop(*extra)
     fraction = min(1.0, (2.0 * n + 100.0) / total)
     candidates = keyed.where(_unit(F.col("__key")) < F.lit(fraction))
     if fraction < 1.0 and candidates.count() < n:
         candidates = keyed
-    return candidates.orderBy(*order).limit(n).drop("__key")
+    return candidates.orderBy(*order).limit(n).drop("__key", *extra)
 
 
 # Audio features of the pair plot, in order.
@@ -175,10 +179,15 @@ PAIR_FEATURES = ("danceability", "energy", "instrumentalness", "tempo")
 
 
 def pairwise_points(
-    df: DataFrame, n: int = 2000, seed: int = 42, features: Sequence[str] = PAIR_FEATURES, hue: str = "popularity_tier"
+    df: DataFrame,
+    n: int = 2000,
+    seed: int = 42,
+    features: Sequence[str] = PAIR_FEATURES,
+    hue: str = "popularity_tier",
+    row_id: str | None = None,
 ) -> DataFrame:
     """Points of a seeded sample for every lower-triangle feature pair (x before y)."""
-    sample = sample_rows(df, n, seed)
+    sample = sample_rows(df, n, seed, row_id)
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1 :]]
     structs = F.array(
         *[

@@ -22,6 +22,11 @@ def _cat(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CATALOGUE)
 
 
+def _cat_with_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue with the place of each row in its files as ``row_id``."""
+    return _cat(spark, base_dir).withColumn("row_id", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def _headline_artist(df: DataFrame) -> str | None:
     """The catalogue's most-tracked artist (ties: the smaller name); used as a default."""
     row = selection.top_categories(df, "artist_name", 1).first()
@@ -301,12 +306,12 @@ def artist_tracks(spark: SparkSession, base_dir: str, name: str | None = None) -
 
 def sample_rows(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """A repeatable seeded sample of exactly min(n, rows) catalogue rows."""
-    return selection.sample_rows(_cat(spark, base_dir), n, seed)
+    return selection.sample_rows(_cat_with_row_ids(spark, base_dir), n, seed, "row_id")
 
 
 def pairwise_points(spark: SparkSession, base_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
     """Pair-plot points of a seeded sample for every lower-triangle pair of four audio features."""
-    return selection.pairwise_points(_cat(spark, base_dir), n, seed)
+    return selection.pairwise_points(_cat_with_row_ids(spark, base_dir), n, seed, row_id="row_id")
 
 
 def load_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:

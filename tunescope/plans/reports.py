@@ -107,8 +107,8 @@ def _features_by_tier(cat: DataFrame) -> DataFrame:
 
 
 def _pair_diagonal(cat: DataFrame) -> DataFrame:
-    """Per-tier density of each pair-plot feature, scaled by the tier's share of the sample."""
-    sample = selection.sample_rows(cat, 2000, 42).where(F.col("popularity_tier").isin(list(TIER_LABELS)))
+    """Per-tier density of each pair-plot feature, scaled by the tier's share of the tracks."""
+    sample = cat.where(F.col("popularity_tier").isin(list(TIER_LABELS)))
     parts = []
     for f in selection.PAIR_FEATURES:
         parts.append(stats.density_1d(sample, f, 200, group_col="popularity_tier").withColumn("feature", F.lit(f)))
@@ -145,7 +145,7 @@ def insights_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
         ("cohort_histograms", lambda: stats.cohort_histograms(cat)),
         ("duration_bands", lambda: tracks.flag_near_best_durations(cat)),
         ("smoothed_popularity", lambda: stats.moving_average(
-            selection.sample_rows(cat, 8000, 1), "popularity", ("duration_min", "track_id", "popularity"), 300)),
+            cat, "popularity", ("duration_min", "track_id", "popularity"), 300)),
     ]
     return write_report(spark, "insights_report", sections, out_dir)
 
