@@ -60,12 +60,16 @@ def verdicts_on_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return urls.judge_urls(_table(spark, base_dir, "pages"), HOST_RULES)
 
 
-def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text statistics of every document and whether it is kept, with the documents labelled as good
-    as trusted ones: doc_id, the statistics, base_failed, kept, score."""
+def quality_of_documents(spark: SparkSession, base_dir: str, trusted: int = 100_000) -> DataFrame:
+    """Text statistics of every document and whether it is kept, with about ``trusted`` of the
+    documents labelled as good, drawn by a hash, as the trusted ones: doc_id, the statistics,
+    base_failed, kept, score. The raw corpus is counted whole."""
     good = _table(spark, base_dir, "labels").filter("quality = 1").select("doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    good = good.filter(part < -(-1_000_000 * trusted // max(good.count(), 1)))
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    return quality_rules.judge_quality(docs, docs.join(good, "doc_id", "left_semi"))
+    # The ids are few enough to send to every task, so that no text moves.
+    return quality_rules.judge_quality(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
