@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunescope.functions.labels import energy_level, popularity_tier
-from tunescope.functions.numeric import round_half_away, round_half_even, safe_corr
+from tunescope.functions.numeric import round_half_away, round_half_even
 from tunescope.functions.text import contains_pattern, normalize_name
 from tunescope.operators import cleaning, features, selection, stats
 from tunescope.operators.quantiles import exact_quantiles
@@ -160,7 +160,6 @@ def test_histogram_edges_and_counts(spark):
 
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "a double, b double")
-    assert df.select(safe_corr("a", "b")).first()[0] is None
     m = {(r.x, r.y): r.r for r in stats.correlation_matrix(df, ["a", "b"]).collect()}
     assert m[("a", "a")] is None and m[("b", "b")] == 1.0
 
@@ -271,11 +270,10 @@ def test_constant_column_has_no_density(spark):
 
 def test_pairwise_points_come_from_drawn_rows(spark, data_root):
     from tunescope.plans import catalogue
-    from tunescope.sources.tables import read_table
 
     base = f"{data_root}/sf0.001"
     pts = catalogue.pairwise_points(spark, base, n=50, seed=42).collect()
-    drawn = {r.track_id: r for r in selection.sample_rows(read_table(spark, base, "catalog_tracks"), 50, 42).collect()}
+    drawn = {r.track_id: r for r in catalogue.sample_rows(spark, base, 50, 42).collect()}
     assert len(pts) == 6 * len(drawn)
     for p in pts:
         row = drawn[p.track_id]
@@ -324,3 +322,42 @@ def test_describe_paths_agree(spark, data_root):
     for a, b in zip(fused, split):
         assert a[0] == b[0] and a[1] == b[1]
         assert all(x == y or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-12)) for x, y in zip(a[2:], b[2:]))
+
+
+def test_density_of_packed_points_with_outliers_is_the_direct_sum(spark):
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    packed = rnd.normal(0.5, 1e-3, (4000, 2))
+    packed[:, 1] += packed[:, 0]
+    points = np.vstack([packed, [[-1.0, 4.0], [3.0, -2.0]]])
+    df = spark.createDataFrame([("all", float(x), float(y)) for x, y in points], "cohort string, danceability double, energy double")
+    found = stats.density_2d(df, grid=21).collect()
+    kernel = np.cov(points.T) * len(points) ** (-1 / 3)
+    inverse, scale = np.linalg.inv(kernel), len(points) * 2 * math.pi * math.sqrt(np.linalg.det(kernel))
+    assert len(found) == 21 * 21
+    peak = max(r.density for r in found)
+    for r in found:
+        apart = points - [r.x, r.y]
+        want = np.exp(-0.5 * np.einsum("ni,ij,nj->n", apart, inverse, apart)).sum() / scale
+        assert r.density == pytest.approx(want, rel=2e-3, abs=1e-9 * peak)
+
+
+def test_equal_rows_are_spread_over_the_salts(spark):
+    from tunescope.operators.joins import join_small, row_salt
+
+    rows = spark.range(0, 100_000, 1, 64).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    sizes = [r["count"] for r in rows.groupBy(row_salt(rows, 64).alias("salt")).count().collect()]
+    assert max(sizes) < 5_000
+    small = spark.createDataFrame([(0, "a"), (1, None)], "k long, v string")
+    salted = join_small(rows, small, ["k"], "left", max_bytes=1)
+    assert salted.count() == 100_000
+    assert salted.exceptAll(join_small(rows, small, ["k"], "left")).count() == 0
+
+
+def test_header_rules_agree_on_any_white_space(spark):
+    from tunescope.functions.text import normalize_name_col
+
+    names = ["\u00a0Track\u2003 Name\x1f", "\x85a\u3000b ", "  ", "plain"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    assert [r[0] for r in df.select(normalize_name_col("n")).collect()] == [normalize_name(n) for n in names]

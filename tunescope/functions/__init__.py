@@ -1,26 +1 @@
 """Column expressions shared by the operators."""
-
-from tunescope.functions.labels import bucket_labels, energy_level, popularity_tier, tier_rank
-from tunescope.functions.numeric import (
-    exact_avg,
-    nan_to_null,
-    round_half_away,
-    round_half_even,
-    safe_corr,
-)
-from tunescope.functions.text import contains_pattern, normalize_name, normalize_name_col
-
-__all__ = [
-    "bucket_labels",
-    "contains_pattern",
-    "energy_level",
-    "exact_avg",
-    "nan_to_null",
-    "normalize_name",
-    "normalize_name_col",
-    "popularity_tier",
-    "round_half_away",
-    "round_half_even",
-    "safe_corr",
-    "tier_rank",
-]

@@ -1,4 +1,4 @@
-"""Numeric expressions: the two rounding rules, order-independent means and safe correlation.
+"""Numeric expressions: the two rounding rules, and order-independent means.
 
 Two rounding rules are in use. Values computed in Python-style code paths (derived columns and
 the stored rollups) round half to even; the catalogue's SQL queries round half away from zero.
@@ -52,17 +52,3 @@ def exact_avg(c: Column | str) -> Column:
     c = _col(c)
     n = F.count(c)
     return F.when(n > 0, exact_sum(c) / n.cast("double"))
-
-
-def safe_corr(x: Column | str, y: Column | str) -> Column:
-    """Pearson r over rows where both values are present; null (never an error) when either
-    side is constant or fewer than two rows remain."""
-    x, y = _col(x), _col(y)
-    both = x.isNotNull() & y.isNotNull()
-    xm = F.when(both, x.cast("double"))
-    ym = F.when(both, y.cast("double"))
-    cov = F.covar_samp(xm, ym)
-    denom = F.stddev_samp(xm) * F.stddev_samp(ym)
-    r = F.try_divide(cov, F.when(denom != 0, denom))
-    # Guard against rounding pushing |r| a hair above 1.
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

@@ -21,9 +21,10 @@ def normalize_name(name: str) -> str:
 
 def normalize_name_col(c: Column | str) -> Column:
     """The same rule as :func:`normalize_name`, as a column expression."""
+    space = r"(?U)[\s\x1c-\x1f]+"  # the white space that Python knows
     c = F.col(c) if isinstance(c, str) else c
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.regexp_replace(F.regexp_replace(F.lower(trimmed), r"\s+", "_"), r"[^a-z0-9_]", "")
+    trimmed = F.regexp_replace(F.regexp_replace(c, f"{space}$", ""), space.replace("[", "^[", 1), "")
+    return F.regexp_replace(F.regexp_replace(F.lower(trimmed), space, "_"), r"[^a-z0-9_]", "")
 
 
 def like_pattern(term: Column | str) -> Column:

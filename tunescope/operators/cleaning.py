@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tunescope.functions.numeric import nan_to_null
 from tunescope.functions.text import normalize_name
 from tunescope.operators.quantiles import column_quantiles
-from tunescope.session import cut_lineage
+from tunescope.session import stage
 
 CATEGORICAL_KEY = "categorical"
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -95,12 +95,6 @@ def drop_sparse_rows(df: DataFrame, fraction: float = 0.5) -> DataFrame:
     return df.dropna(thresh=threshold) if threshold > 0 else df
 
 
-def median_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row holding the exact median of each column (null for a column without values)."""
-    q = column_quantiles(df, columns, [0.5])
-    return q.groupBy().pivot("column_name", list(columns)).agg(F.first("quantile"))
-
-
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column, as scalars (one small result row per column)."""
     rows = column_quantiles(df, columns, [0.5]).collect()
@@ -142,8 +136,9 @@ def handle_missing_values(
     """Drop sparse rows, then fill numbers with their medians and text with ``fill``."""
     kept = drop_sparse_rows(df, fraction)
     if checkpoint:
-        # Both the medians and the fill read these rows: write them once to shared storage.
-        kept = cut_lineage(kept)
+        # Both the medians and the fill read these rows: write them once to shared storage. The
+        # medians read the numeric columns only.
+        kept = stage(kept)
     return impute_text(impute_median(kept), fill=fill)
 
 

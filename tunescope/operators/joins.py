@@ -2,23 +2,43 @@
 
 The small side of the joins here is keyed by few values (a feature name, a genre, a gram), so
 a shuffle join would send every large-side row of one key to one task. ``join_small`` writes
-the small side to the checkpoint folder and counts it (one cheap job, and the join then reads
-the written rows). Within the bound it is
-broadcast, and the large side never moves. Beyond it both sides are salted: the large side
-spreads each key over ``salts`` tasks by a hash of the row, and the small side is copied once
-per salt.
+the small side to the checkpoint folder and measures it (one cheap job, and the join then reads
+the written rows). Within the bounds it is broadcast, and the large side never moves. Beyond them
+both sides are salted: the large side spreads each key over ``salts`` tasks, and the small side is
+copied once per salt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunescope.session import cut_lineage
 
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Approximate size of a row: the length of text and nested values, 8 bytes for any other."""
+    size = F.lit(0).cast("long")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = size + F.octet_length(F.to_json(F.struct(field.name)))
+        else:
+            size = size + F.lit(8)
+    return size
+
+
+def row_salt(df: DataFrame, salts: int) -> Column:
+    """A salt from the row's content and its partition. Equal rows of different partitions get
+    different salts, and a task that runs again gives every row the same salt as before."""
+    return F.pmod(F.xxhash64(*df.columns) + F.spark_partition_id(), F.lit(salts))
 
 
 def join_small(
@@ -28,15 +48,17 @@ def join_small(
     how: str = "inner",
     max_rows: int = BROADCAST_ROWS,
     salts: int = 64,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``large.join(small, on, how)`` with the small side broadcast when it has at most
-    ``max_rows`` rows, else a salted shuffle join (same rows either way)."""
+    ``max_rows`` rows and ``max_bytes`` bytes, else a salted shuffle join (same rows either way)."""
     on = list(on)
     # The small side is usually an aggregate: write it once so that the size check and the
     # join read the same rows instead of computing it twice.
     small = cut_lineage(small)
-    if small.limit(max_rows + 1).count() <= max_rows:
+    rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(small)), F.lit(0))).first()
+    if rows <= max_rows and size <= max_bytes:
         return large.join(F.broadcast(small), on, how)
-    salted_large = large.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salts)))
+    salted_large = large.withColumn("__salt", row_salt(large, salts))
     salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return salted_large.join(salted_small, on + ["__salt"], how).drop("__salt")

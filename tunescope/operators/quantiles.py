@@ -68,7 +68,8 @@ def exact_quantiles(
     if fits_buffer(base, groups, max_buffer):
         result = _buffered_quantiles(base, groups, probs, weight=None)
     else:
-        counts = base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt"))
+        # Written once: the sizes and both branches below read the same counts.
+        counts = cut_lineage(base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt")))
         sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
         large = sizes.where(F.col("__d") > F.lit(max_buffer)).select(*groups)
         if large.limit(1).count() == 0:

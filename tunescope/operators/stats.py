@@ -149,19 +149,13 @@ def box_stats(
             F.count(F.lit(1)).alias("count"),
             F.min(F.when(F.col("v") >= F.col("__lo"), F.col("v"))).alias("whisker_low"),
             F.max(F.when(F.col("v") <= F.col("__hi"), F.col("v"))).alias("whisker_high"),
-        )
-    )
-    counted = (
-        join_small(longform, ends.select(*keys, "whisker_low", "whisker_high"), keys)
-        .groupBy(*keys)
-        .agg(
-            F.count_if(F.col("v") < F.col("whisker_low")).alias("outliers_low"),
-            F.count_if(F.col("v") > F.col("whisker_high")).alias("outliers_high"),
+            # The values beyond a whisker's end are those beyond its fence.
+            F.count_if(F.col("v") < F.col("__lo")).alias("outliers_low"),
+            F.count_if(F.col("v") > F.col("__hi")).alias("outliers_high"),
         )
     )
     return (
         fences.join(ends, keys)
-        .join(counted, keys)
         .select(
             *keys,
             "count",
@@ -179,6 +173,17 @@ def box_stats(
 # ----------------------------------------------------------------- kernel densities
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
+#: Bandwidths beyond which a kernel adds nothing: it has fallen to exp(-72) of its peak.
+REACH = 12.0
+#: Cells that stand for their points, as a part of the kernel's width there.
+CELL = 0.125
+
+
+def _near(at: Column, origin: Column, step: Column, reach: Column, points: int) -> Column:
+    """Indices from 0 of the grid points within ``reach`` of ``at``; an empty array if there are none."""
+    first = F.greatest(F.ceil((at - reach - origin) / step), F.lit(0)).cast("int")
+    last = F.least(F.floor((at + reach - origin) / step), F.lit(points - 1)).cast("int")
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
 def density_1d(
@@ -191,7 +196,7 @@ def density_1d(
     """Gaussian kernel density on an even grid, bandwidth h = s * n^(-1/5) (Scott's rule).
 
     The grid runs from min - cut*h to max + cut*h. Values are first collapsed to distinct
-    (value, weight) pairs; each pair adds its kernel to every grid point, and the per-point
+    (value, weight) pairs; each pair adds its kernel to the grid points near it, and the per-point
     sums are combined map-side, so no task ever holds more than ``points`` sums per group.
     Empty when the deviation is 0 or fewer than two values exist.
     """
@@ -199,7 +204,9 @@ def density_1d(
     values = df.select(*keys, nan_to_null(F.col(column).cast("double")).alias("v")).where(
         F.col("v").isNotNull()
     )
-    stats = (
+    for key in keys:
+        values = values.where(F.col(key).isNotNull())
+    stats = cut_lineage(
         values.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("__n"),
@@ -216,23 +223,24 @@ def density_1d(
     # One statistics row per group: checked before broadcasting when there are groups.
     joined = join_small(weighted, stats, keys) if keys else weighted.crossJoin(F.broadcast(stats))
     x = F.col("__g0") + (F.col("point_no") - 1) * F.col("__step")
-    contrib = (
-        joined.withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
-        .withColumn("__x", x)
-        .withColumn("__k", F.col("__w") * F.exp(-0.5 * F.pow((F.col("__x") - F.col("v")) / F.col("__h"), 2)))
+    near = _near(F.col("v"), F.col("__g0"), F.col("__step"), REACH * F.col("__h"), points)
+    sums = (
+        joined.withColumn("point_no", F.explode(F.transform(near, lambda i: i + 1)))
+        .withColumn("__k", F.col("__w") * F.exp(-0.5 * F.pow((x - F.col("v")) / F.col("__h"), 2)))
+        .groupBy(*keys, "point_no")
+        .agg(F.sum("__k").alias("__sum"))
     )
-    dens = contrib.groupBy(*keys, "point_no").agg(
-        F.first("__x").alias("x"),
-        F.sum("__k").alias("__sum"),
-        F.first("__n").alias("__n"),
-        F.first("__h").alias("__h"),
+    grid = stats.withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    return (
+        grid.join(sums, [*keys, "point_no"], "left")
+        .select(
+            *keys,
+            "point_no",
+            x.alias("x"),
+            (F.coalesce("__sum", F.lit(0.0)) / (F.col("__n") * F.col("__h") * F.lit(_SQRT_2PI))).alias("density"),
+        )
+        .orderBy(*keys, "point_no")
     )
-    return dens.select(
-        *keys,
-        F.col("point_no").cast("int").alias("point_no"),
-        "x",
-        (F.col("__sum") / (F.col("__n") * F.col("__h") * F.lit(_SQRT_2PI))).alias("density"),
-    ).orderBy(*keys, "point_no")
 
 
 def density_2d(
@@ -244,13 +252,12 @@ def density_2d(
     levels: int = 8,
     thresh: float = 0.05,
     cut: float = 3.0,
-    lattice: int = 128,
 ) -> DataFrame:
     """Bivariate Gaussian density per cohort on a grid x grid mesh, with contour bands.
 
-    Bandwidth: Scott's rule, covariance Cov * n^(-1/3). Points are first binned onto a
-    ``lattice`` x ``lattice`` mesh per cohort (weights keep every point), so the work is bounded
-    by the lattice, not by the row count. ``band`` is the contour band of each grid point: 0
+    Bandwidth: Scott's rule, covariance Cov * n^(-1/3). Points are first gathered in cells that
+    are small against the kernel at any number of rows (weights keep every point), and a cell adds
+    to the grid points near it only. ``band`` is the contour band of each grid point: 0
     below the level enclosing (1 - thresh) of the mass, then 1..levels for the iso-proportion
     levels from thresh to 1.
     """
@@ -282,11 +289,10 @@ def density_2d(
         .withColumn("__sx", (F.col("__xmax") + cut * F.sqrt("__a") - F.col("__gx0")) / F.lit(float(grid - 1)))
         .withColumn("__sy", (F.col("__ymax") + cut * F.sqrt("__d") - F.col("__gy0")) / F.lit(float(grid - 1)))
     )
-    lx = (F.col("__xmax") - F.col("__xmin")) / F.lit(float(lattice))
-    ly = (F.col("__ymax") - F.col("__ymin")) / F.lit(float(lattice))
-    cell_x = F.when(lx > 0, F.least(F.floor((F.col("__x") - F.col("__xmin")) / lx), F.lit(lattice - 1))).otherwise(0)
-    cell_y = F.when(ly > 0, F.least(F.floor((F.col("__y") - F.col("__ymin")) / ly), F.lit(lattice - 1))).otherwise(0)
-    # Lattice cells carry the weighted centroid of their points.
+    # The kernel's width along one axis with the other held fixed: its narrowest cut.
+    cell_x = F.floor((F.col("__x") - F.col("__xmin")) / (CELL * F.sqrt(F.col("__det") / F.col("__d"))))
+    cell_y = F.floor((F.col("__y") - F.col("__ymin")) / (CELL * F.sqrt(F.col("__det") / F.col("__a"))))
+    # Cells carry the centroid of their points.
     stats = cut_lineage(stats)
     cells = (
         join_small(pts, stats, [cohort_col])
@@ -295,32 +301,34 @@ def density_2d(
         .groupBy(cohort_col, "__cx", "__cy")
         .agg(F.count(F.lit(1)).alias("__w"), F.avg("__x").alias("__px"), F.avg("__y").alias("__py"))
     )
-    gi = F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))
-    mesh = (
+    near_x = _near(F.col("__px"), F.col("__gx0"), F.col("__sx"), REACH * F.sqrt("__a"), grid)
+    near_y = _near(F.col("__py"), F.col("__gy0"), F.col("__sy"), REACH * F.sqrt("__d"), grid)
+    gx = F.col("__gx0") + F.col("i") * F.col("__sx")
+    gy = F.col("__gy0") + F.col("j") * F.col("__sy")
+    sums = (
         join_small(cells, stats, [cohort_col])
-        .withColumn("i", gi)
-        .withColumn("j", gi)
-        .withColumn("gx", F.col("__gx0") + F.col("i") * F.col("__sx"))
-        .withColumn("gy", F.col("__gy0") + F.col("j") * F.col("__sy"))
-        .withColumn("__dx", F.col("gx") - F.col("__px"))
-        .withColumn("__dy", F.col("gy") - F.col("__py"))
+        .withColumn("i", F.explode(near_x))
+        .withColumn("j", F.explode(near_y))
+        .withColumn("__dx", gx - F.col("__px"))
+        .withColumn("__dy", gy - F.col("__py"))
         .withColumn(
             "__q",
             (F.col("__d") * F.col("__dx") * F.col("__dx") - 2 * F.col("__b") * F.col("__dx") * F.col("__dy")
              + F.col("__a") * F.col("__dy") * F.col("__dy")) / F.col("__det"),
         )
-        .withColumn("__k", F.col("__w") * F.exp(-0.5 * F.col("__q")))
+        .groupBy(cohort_col, "i", "j")
+        .agg(F.sum(F.col("__w") * F.exp(-0.5 * F.col("__q"))).alias("__sum"))
     )
+    line = F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))
+    total = F.coalesce("__sum", F.lit(0.0))
     dens = (
-        mesh.groupBy(cohort_col, "i", "j")
-        .agg(
-            F.first("gx").alias("x"),
-            F.first("gy").alias("y"),
-            F.sum("__k").alias("__sum"),
-            F.first("__n").alias("__n"),
-            F.first("__det").alias("__det"),
+        stats.withColumn("i", line)
+        .withColumn("j", line)
+        .join(sums, [cohort_col, "i", "j"], "left")
+        .select(
+            cohort_col, "i", "j", gx.alias("x"), gy.alias("y"),
+            (total / (F.col("__n") * 2 * math.pi * F.sqrt("__det"))).alias("density"),
         )
-        .withColumn("density", F.col("__sum") / (F.col("__n") * 2 * math.pi * F.sqrt("__det")))
     )
     # Iso-proportion levels: the mass at or above each grid density (grid x grid rows per cohort).
     w_desc = Window.partitionBy(cohort_col).orderBy(F.col("density").desc(), "i", "j")

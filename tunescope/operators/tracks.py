@@ -332,12 +332,13 @@ def _frame_stats(df: DataFrame) -> tuple[int, int]:
 def cleaning_audit(raw: DataFrame, fraction: float = 0.5, fill: str = "Unknown") -> DataFrame:
     """Rows and missing cells (null, or NaN in floating columns) before and after each step of
     :func:`clean_tracks`, columns added, and cells filled by the missing-value step."""
-    from tunescope.operators.cleaning import cut_lineage, drop_sparse_rows, impute_median, impute_text
+    from tunescope.operators.cleaning import drop_sparse_rows, impute_median, impute_text
+    from tunescope.session import stage
 
     spark = raw.sparkSession
     s1 = normalize_columns(raw)
     s2 = dedupe_rows(s1)
-    kept = cut_lineage(drop_sparse_rows(s2, fraction))
+    kept = stage(drop_sparse_rows(s2, fraction))
     s3 = impute_text(impute_median(kept), fill=fill)
     s4 = fix_data_types(s3)
     s5 = engineer_features(s4)

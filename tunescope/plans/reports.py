@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tunescope.functions.labels import TIER_LABELS
 from tunescope.operators import profiling, reshape, selection, stats, tracks
-from tunescope.plans.catalogue import CORRELATION_COLUMNS, TARGET_FEATURES
+from tunescope.plans.catalogue import CORRELATION_COLUMNS, TARGET_FEATURES, violin_stats
 from tunescope.session import cut_lineage, output_root
 from tunescope.sources.tables import AUDIO_FEATURES, read_table
 
@@ -71,7 +71,7 @@ def raw_profile_report(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def eda_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exploratory analysis of the stored catalogue: distributions, box figures, correlations,
-    top-k rankings, pivots and pair-plot points."""
+    top-k rankings, pivots, and points for the scatter and pair plots."""
     cat = read_table(spark, base_dir, "catalog_tracks")
     sections: list[Section] = [
         ("popularity_histogram", lambda: stats.histogram(cat, "popularity", 50)),
@@ -88,8 +88,11 @@ def eda_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
         ("yearly_band", lambda: stats.yearly_band(cat)),
         ("genre_volume_pivot", lambda: reshape.pivot_genre_volume(cat)),
         ("danceability_by_month", lambda: reshape.pivot_year_month(cat)),
-        ("violin_popularity", lambda: stats.density_1d(
-            selection.keep_top_categories(cat, "genre", 5), "popularity", 100, cut=2.0, group_col="genre")),
+        ("violin_popularity", lambda: violin_stats(spark, base_dir)),
+        ("energy_by_danceability", lambda: selection.sample_rows(cat, 5000, 42).select(
+            "popularity_tier", "danceability", "energy")),
+        ("energy_by_tempo", lambda: selection.sample_rows(selection.keep_top_categories(cat, "genre", 5), 3000, 42).select(
+            "genre", "tempo", "energy")),
         ("pair_points", lambda: selection.pairwise_points(cat, 2000, 42)),
         ("pair_diagonal", lambda: _pair_diagonal(cat)),
     ]

@@ -8,6 +8,8 @@ cluster, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tunescope.outputDir"
@@ -66,3 +68,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder and read it back: like
+    :func:`cut_lineage`, for wide rows of which later jobs read a few columns each."""
+    path = f"{checkpoint_root(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,21 +1 @@
 """Reading and writing the catalogue's tables and files."""
-
-from tunescope.sources.tables import (
-    CLEANED_COLUMNS,
-    NUMERIC_RAW_COLUMNS,
-    RAW_COLUMNS,
-    RAW_SCHEMA,
-    STORAGE_COLUMNS,
-    TEXT_RAW_COLUMNS,
-    read_table,
-)
-
-__all__ = [
-    "CLEANED_COLUMNS",
-    "NUMERIC_RAW_COLUMNS",
-    "RAW_COLUMNS",
-    "RAW_SCHEMA",
-    "STORAGE_COLUMNS",
-    "TEXT_RAW_COLUMNS",
-    "read_table",
-]
