@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunescope.functions.labels import TIER_LABELS
 from tunescope.functions.numeric import exact_avg
-from tunescope.operators import reshape, selection, stats, tracks
+from tunescope.operators import checks, reshape, selection, stats, tracks
 from tunescope.operators.ordering import with_global_position
 from tunescope.sources.catalogue import load_catalogue as load_catalogue_op
 from tunescope.sources.tables import AUDIO_FEATURES, read_table
@@ -445,6 +445,11 @@ def pivot_genre_popularity(spark: SparkSession, base_dir: str, genres: Sequence[
     return reshape.pivot_long(yearly, "release_year", "genre", "avg_popularity", list(genres))
 
 
+def recheck_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published findings with their present figures, and whether each still holds."""
+    return checks.recheck_findings(_cat(spark, base_dir), TARGET_FEATURES)
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 # Each statement states what the job of the same name returns, over the tables registered as
 # views under their names; the tests run them in DuckDB and compare the rows with the job's.
@@ -837,3 +842,22 @@ g AS (SELECT range::INTEGER AS point_no, lo - 3 * h + (range - 1) * (hi - lo + 6
 SELECT point_no, x, sum(exp(-0.5 * pow((x - v.v) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v GROUP BY point_no, x, n, h
 """
+
+RECHECK_FINDINGS_SQL = """
+WITH r AS (
+  SELECT corr(danceability, popularity) AS d, corr(instrumentalness, popularity) AS i,
+         greatest(corr(energy, popularity), corr(loudness, popularity), corr(tempo, popularity), corr(duration_min, popularity)) AS o
+  FROM catalog_tracks),
+g AS (SELECT release_year AS y, avg(popularity) AS m FROM catalog_tracks
+      WHERE release_year BETWEEN 2015 AND 2025 AND genre <> 'Unknown' GROUP BY release_year, genre),
+s AS (SELECT regr_slope(gap, y) AS v FROM (SELECT y, max(m) - min(m) AS gap FROM g GROUP BY y)),
+b AS (SELECT duration_min >= 3 AND duration_min < 4 AS here, avg(popularity) AS m FROM catalog_tracks
+      GROUP BY here, greatest(least(floor(duration_min), 6), 1)),
+a AS (SELECT count(*) AS n, avg(popularity) AS m FROM catalog_tracks GROUP BY artist_name),
+c AS (SELECT avg(m) FILTER (WHERE n >= 10) - avg(m) FILTER (WHERE n = 1) AS v FROM a)
+SELECT 'danceability_leads' AS finding, d AS figure, d > 0 AND d >= greatest(i, o) AS holds FROM r
+UNION ALL SELECT 'genre_gap_narrows', v, v < 0 FROM s
+UNION ALL SELECT 'three_to_four_minutes', max(m) FILTER (WHERE here), max(m) FILTER (WHERE here) >= max(m) FROM b
+UNION ALL SELECT 'instrumentalness_hurts', i, i < 0 FROM r
+UNION ALL SELECT 'consistency_pays', v, v > 0 FROM c
+"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunescope.operators import cleaning, features, profiling, selection
+from tunescope.operators import checks, cleaning, features, profiling, selection
 from tunescope.operators.tracks import clean_tracks as clean_tracks_op
 from tunescope.operators.tracks import cleaning_audit as cleaning_audit_op
 from tunescope.sources.tables import read_table
@@ -188,6 +188,16 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning_audit_op(_raw(spark, base_dir))
 
 
+def track_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track ids that arrive with contradicting rows, and the columns in which these differ."""
+    return checks.key_conflicts(_raw(spark, base_dir))
+
+
+def publish_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a load of the feed would change in the stored tracks, artists and genres."""
+    return checks.publish_preview(read_table(spark, base_dir, "catalog_tracks"), clean_tracks_op(_raw(spark, base_dir)))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 # Each statement states what the job of the same name returns, over the tables registered as
 # views under their names; the tests run them in DuckDB and compare the rows with the job's.
@@ -424,3 +434,31 @@ CLEANING_AUDIT_SQL = (
     "UNION ALL SELECT 4, 'fix_data_types', s3.n, s4.n, s3.miss, s4.miss, 0, 0 FROM s3, s4 "
     "UNION ALL SELECT 5, 'engineer_features', s4.n, s5.n, s4.miss, s5.miss, 7, 0 FROM s4, s5"
 )
+
+TRACK_KEY_CONFLICTS_SQL = (
+    "WITH v AS (SELECT *, count(*) AS copies FROM track_rows WHERE track_id IS NOT NULL GROUP BY ALL) "
+    "SELECT track_id, sum(copies)::BIGINT AS delivered_rows, count(*) AS versions, list_filter(["
+    + ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + (count({c}) < count(*))::INT > 1 THEN '{c}' END" for c in _ALL if c != "track_id"
+    )
+    + "], lambda x: x IS NOT NULL) AS differing_columns FROM v GROUP BY track_id HAVING count(*) > 1"
+)
+
+_SIDES = "SELECT {t} AS table_name, {c} AS name, is_new, popularity, stream_count FROM b"
+_SIDE = (
+    "count(*) FILTER (WHERE {w}) AS {p}_n, "
+    "round_even(sum(CAST(popularity AS DECIMAL(38,12))) FILTER (WHERE {w})::DOUBLE / nullif(count(popularity) FILTER (WHERE {w}), 0) * 100, 0) / 100 AS {p}_pop, "
+    "(sum(CAST(stream_count AS DECIMAL(38,6))) FILTER (WHERE {w}))::DOUBLE AS {p}_streams"
+)
+PUBLISH_PREVIEW_SQL = (
+    f"WITH c AS ({CLEAN_TRACKS_SQL}), b AS ("
+    "SELECT false AS is_new, track_id, artist_name, genre, popularity, stream_count FROM catalog_tracks UNION ALL "
+    "SELECT true, track_id, artist_name, genre, popularity, stream_count FROM c), n AS ("
+    + " UNION ALL ".join(
+        _SIDES.format(t=f"'{t}'", c=c) for t, c in (("tracks", "track_id"), ("artists", "artist_name"), ("genres", "genre"))
+    )
+    + "), g AS (SELECT table_name, name, " + _SIDE.format(w="NOT is_new", p="old") + ", " + _SIDE.format(w="is_new", p="new")
+    + " FROM n GROUP BY ALL) SELECT table_name, name, CASE WHEN old_n = 0 THEN 'added' WHEN new_n = 0 THEN 'removed' "
+    "WHEN old_n = new_n AND old_pop IS NOT DISTINCT FROM new_pop AND old_streams IS NOT DISTINCT FROM new_streams "
+    "THEN 'unchanged' ELSE 'changed' END AS status, old_n, new_n, old_pop, new_pop, old_streams, new_streams FROM g"
+)
