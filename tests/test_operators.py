@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunescope.functions.labels import energy_level, popularity_tier
 from tunescope.functions.numeric import round_half_away, round_half_even
 from tunescope.functions.text import contains_pattern, normalize_name
-from tunescope.operators import cleaning, features, selection, stats
+from tunescope.operators import cleaning, features, profiling, selection, stats
 from tunescope.operators.quantiles import exact_quantiles
 from tunescope.operators.tracks import duration_band
 
@@ -361,3 +361,21 @@ def test_header_rules_agree_on_any_white_space(spark):
     names = ["\u00a0Track\u2003 Name\x1f", "\x85a\u3000b ", "  ", "plain"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert [r[0] for r in df.select(normalize_name_col("n")).collect()] == [normalize_name(n) for n in names]
+
+
+def test_moving_average_is_the_same_in_blocks_of_any_size(spark):
+    rows = [(float(i % 7), f"t{i:03d}", float(i * i % 101)) for i in range(90)]
+    df = spark.createDataFrame(rows, "duration_min double, track_id string, popularity double")
+    whole = [tuple(r) for r in stats.moving_average(df, size=9).collect()]
+    assert [r[0] for r in whole] == list(range(90))
+    for block in (1, 4, 30):
+        assert [tuple(r) for r in stats.moving_average(df, size=9, block=block).collect()] == whole
+    assert stats.moving_average(df.limit(0), size=9).count() == 0
+    assert {r.smoothed for r in stats.moving_average(df.limit(3).withColumn("popularity", F.lit(5.0)), size=50).collect()} == {5.0}
+
+
+def test_text_columns_with_very_many_values_have_no_top_values(spark):
+    df = spark.range(3000).select(F.col("id").cast("string").alias("code"), (F.col("id") % 3).cast("string").alias("kind"), F.lit(None).cast("string").alias("empty"))
+    got = [tuple(r) for r in profiling.top_values(df, k=2).collect()]
+    assert got == [("kind", 1, "0", 1000), ("kind", 2, "1", 1000)]
+    assert profiling.top_values(df.select("code")).count() == 0

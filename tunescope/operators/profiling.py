@@ -145,6 +145,7 @@ def approx_describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
 
 def _text_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    entries = entries.cast("array<struct<column_name: string, value: string>>")  # also without columns
     return df.select(F.explode(entries).alias("__e")).select("__e.column_name", "__e.value").where(
         F.col("value").isNotNull()
     )
@@ -228,60 +229,60 @@ def duplicate_report(df: DataFrame) -> DataFrame:
     )
 
 
-def cardinality_report(df: DataFrame) -> DataFrame:
-    """Exact distinct non-null values per column (NaN not counted), most first."""
-    cols = df.columns
-    row = df.agg(*[F.count_distinct(_clean_value(df, c)).alias(f"__d{i}") for i, c in enumerate(cols)])
-    entries = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("__pos"), F.col(f"__d{i}").alias("distinct_count")) for i, c in enumerate(cols)]
-    )
+def _values_as_text(df: DataFrame) -> DataFrame:
+    """(column_name, value): every non-null cell as a text that is the same for equal values only.
+    NaN is no value, and -0.0 is 0.0."""
+
+    def as_text(c: str) -> Column:
+        v = _clean_value(df, c)
+        if isinstance(df.schema[c].dataType, _FLOATS):
+            v = v + F.lit(0.0)
+        return v.cast("string")
+
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in df.columns])
+    return df.select(F.explode(entries).alias("__e")).select("__e.*").where(F.col("value").isNotNull())
+
+
+def _most_first(df: DataFrame, found: DataFrame, figure: str, zero: Column) -> DataFrame:
+    """``figure`` of every column of ``df``, also of those without values, highest first."""
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(df.columns, 1)], "column_name string, __pos int")
     return (
-        row.select(F.explode(entries).alias("__e"))
-        .select("__e.*")
-        .orderBy(F.col("distinct_count").desc(), "__pos")
+        names.join(found, "column_name", "left")
+        .select("column_name", F.coalesce(figure, zero).alias(figure), "__pos")
+        .orderBy(F.col(figure).desc(), "__pos")
         .drop("__pos")
     )
 
 
+def cardinality_report(df: DataFrame) -> DataFrame:
+    """Exact distinct non-null values per column (NaN not counted), most first. Only narrow rows of
+    column name and value are shuffled, each value once per task."""
+    distinct = _values_as_text(df).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return _most_first(df, distinct, "distinct_count", F.lit(0).cast("long"))
+
+
 def approx_cardinality_report(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-null values per column (relative std ``rsd``).
 
     Values are hashed in long form (column name, value text), so one sketch per column is
     merged map-side; -0.0 is read as 0.0 and NaN is not a value.
     """
-    cols = df.columns
-
-    def as_text(c: str) -> Column:
-        v = _clean_value(df, c)
-        if isinstance(df.schema[c].dataType, _FLOATS):
-            v = v + F.lit(0.0)
-        return v.cast("string")
-
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in cols])
-    est = (
-        df.select(F.explode(entries).alias("__e"))
-        .select("__e.*")
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
-    )
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols, 1)], "column_name string, __pos int")
-    return (
-        names.join(est, "column_name", "left")
-        .select("column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"), "__pos")
-        .orderBy(F.col("approx_distinct").desc(), "__pos")
-        .drop("__pos")
-    )
+    sketched = _values_as_text(df).groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    return _most_first(df, sketched, "approx_distinct", F.lit(0.0))
 
 
 def top_values(df: DataFrame, k: int = 10, max_cardinality: int = 500, columns: Sequence[str] | None = None) -> DataFrame:
     """The k most frequent values of each text column with fewer than ``max_cardinality``
     distinct values (ties: smaller value first).
 
-    Columns are filtered by cardinality before ranking, so each ranking window holds fewer
-    than ``max_cardinality`` rows.
+    A sketch of each column first tells those that have far too many values, such as ids and
+    titles; only the others are counted. Columns are filtered by their exact cardinality before
+    ranking, so each ranking window holds fewer than ``max_cardinality`` rows.
     """
     columns = list(columns) if columns is not None else text_columns(df)
-    counts = value_counts(df, columns)
+    # Twice the limit is 50 standard deviations of the sketch away from it.
+    sketched = df.agg(*[F.approx_count_distinct(c, 0.02).alias(f"__d{i}") for i, c in enumerate(columns)]).first() if columns else ()
+    counts = value_counts(df, [c for c, about in zip(columns, sketched) if about < 2 * max_cardinality + 10])
     card = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("__card")).where(F.col("__card") < max_cardinality)
     kept = counts.join(F.broadcast(card.select("column_name")), "column_name", "left_semi")
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())

@@ -68,23 +68,31 @@ def exact_quantiles(
     if fits_buffer(base, groups, max_buffer):
         result = _buffered_quantiles(base, groups, probs, weight=None)
     else:
-        # Written once: the sizes and both branches below read the same counts.
+        # Written once: the sizes and both branches read the same counts.
         counts = cut_lineage(base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt")))
-        sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
-        large = sizes.where(F.col("__d") > F.lit(max_buffer)).select(*groups)
-        if large.limit(1).count() == 0:
-            result = _buffered_quantiles(counts, groups, probs)
-        else:
-            small_counts = counts.join(F.broadcast(large), groups, "left_anti")
-            large_counts = counts.join(F.broadcast(large), groups, "left_semi")
-            result = _buffered_quantiles(small_counts, groups, probs).unionByName(
-                _ranged_quantiles(large_counts, groups, probs)
-            )
+        result = _quantiles_of_counts(counts, groups, probs, max_buffer)
     if synthetic:
         result = result.drop(_SYNTH)
     return result
 
 
+def _quantiles_of_counts(counts: DataFrame, groups: list[str], probs: Sequence[float], max_buffer: int) -> DataFrame:
+    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
+    large = sizes.where(F.col("__d") > F.lit(max_buffer)).select(*groups)
+    if large.limit(1).count() == 0:
+        return _buffered_quantiles(counts, groups, probs)
+    small_counts = counts.join(F.broadcast(large), groups, "left_anti")
+    large_counts = counts.join(F.broadcast(large), groups, "left_semi")
+    return _buffered_quantiles(small_counts, groups, probs).unionByName(_ranged_quantiles(large_counts, groups, probs))
+
+
+def quantiles_of_counts(counts: DataFrame, value: str, n: str, probs: Sequence[float], max_buffer: int = 1_000_000) -> DataFrame:
+    """Exact quantiles (prob, quantile, n) of values that are given once each with how often they
+    occur. ``counts`` is read several times: write it first if it is costly."""
+    rows = counts.select(F.lit(0).alias(_SYNTH), F.col(value).cast("double").alias("__v"), F.col(n).alias("__cnt"))
+    return _quantiles_of_counts(rows, [_SYNTH], probs, max_buffer).drop(_SYNTH)
+
+
 def fits_buffer(values: DataFrame, groups: Sequence[str], max_buffer: int = 1_000_000) -> bool:
     """True when no group has more than ``max_buffer`` rows (one small job: at most one row
     comes back), so an exact ``percentile`` per group holds a bounded buffer."""

@@ -17,7 +17,7 @@ from tunescope.functions.numeric import EXACT_SUM_TYPE, exact_avg, nan_to_null
 from tunescope.operators.joins import join_small
 from tunescope.operators.ordering import with_global_position
 from tunescope.session import cut_lineage
-from tunescope.operators.quantiles import column_quantiles, exact_quantiles
+from tunescope.operators.quantiles import column_quantiles, exact_quantiles, quantiles_of_counts
 
 # ----------------------------------------------------------------- histograms
 
@@ -48,9 +48,10 @@ def _bin_frame(spark, bins: int) -> DataFrame:
 
 
 def binned_counts(
-    values: DataFrame, bins: int, group_cols: Sequence[str] = (), edge_groups: Sequence[str] = ()
+    values: DataFrame, bins: int, group_cols: Sequence[str] = (), edge_groups: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Counts of ``values.v`` in equal-width bins; every bin is listed (count 0 when empty).
+    """Counts of ``values.v`` in equal-width bins; every bin is listed (count 0 when empty). With
+    ``weight``, each row stands for so many values.
 
     ``edge_groups`` are the keys whose own min and max define the edges ("each on its own
     edges"); ``group_cols`` add further keys that share those edges. Groups without values
@@ -66,7 +67,7 @@ def binned_counts(
     counted = (
         joined.withColumn("bin", _bin_index(F.col("v"), F.col("__lo"), F.col("__w"), bins))
         .groupBy(*keys, "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("count"))
     )
     present = values.select(*keys).distinct()
     frame = present.crossJoin(F.broadcast(_bin_frame(values.sparkSession, bins)))
@@ -87,9 +88,11 @@ def histogram(df: DataFrame, column: str = "popularity", bins: int = 50) -> Data
     """Equal-width histogram of the column's non-null values, every bin listed, with the exact
     mean and median repeated on each row."""
     values = df.select(nan_to_null(F.col(column).cast("double")).alias("v")).where(F.col("v").isNotNull())
-    hist = binned_counts(values, bins)
-    mean = values.agg(exact_avg("v").alias("mean"))
-    median = exact_quantiles(values, "v", [0.5]).select(F.col("quantile").alias("median"))
+    # The bins, the mean and the median all follow from how often each value occurs.
+    counts = cut_lineage(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    hist = binned_counts(counts, bins, weight="n")
+    mean = counts.agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"))
+    median = quantiles_of_counts(counts, "v", "n", [0.5]).select(F.col("quantile").alias("median"))
     return hist.crossJoin(F.broadcast(mean)).crossJoin(F.broadcast(median)).orderBy("bin")
 
 
@@ -597,58 +600,41 @@ def moving_average(
     order_by: Sequence[str] = ("duration_min", "track_id", "popularity"),
     size: int = 300,
     order_col: str = "duration_min",
+    block: int = 1 << 18,
 ) -> DataFrame:
     """Centred moving mean over rows sorted by ``order_by``, with mirrored ends.
 
     Position i averages positions i - size//2 .. i + size - size//2 - 1, where a position p < 0
-    reads -p-1 and p >= N reads 2N-p-1 (the sequence is extended by reflection). Each window
-    sum is a difference of two exact prefix sums, looked up by an equi-join on position, so no
-    task ever holds more than one range partition of rows.
+    reads -p-1 and p >= N reads 2N-p-1 (the sequence is extended by reflection). The ordered rows
+    are cut into blocks of ``block`` positions; rows near an edge are copied to the block beyond it,
+    so each block is averaged on its own. A null value counts as 0.
     """
     if size < 1:
         raise ValueError("size must be positive")
-    h1 = size // 2
-    h2 = size - h1 - 1
+    before = size // 2
+    after = size - before - 1
     rows = df.select(*dict.fromkeys(list(order_by) + [order_col, value]))
-    pos = with_global_position(rows, list(order_by), prefix_of=value)
-    spark = df.sparkSession
-    totals = pos.agg(F.count(F.lit(1)).alias("__N"), F.sum(F.col(value).cast(EXACT_SUM_TYPE)).alias("__T"))
-    # S(k): sum of the first k values, k = 0..N.
-    lookup = pos.select((F.col("position") + 1).alias("k"), F.col("prefix").alias("S")).unionByName(
-        spark.range(1).select(F.lit(0).cast("long").alias("k"), F.lit(0).cast(EXACT_SUM_TYPE).alias("S"))
-    )
-
-    def ext_prefix(xcol: str, prefix: str):
-        # F(x) = floor(x / 2N) * 2T + T(x mod 2N); T(y) = S(y) if y <= N else 2T - S(2N - y).
-        two_n = F.col("__N") * 2
-        q = F.floor(F.col(xcol) / two_n)
-        y = F.col(xcol) - q * two_n
-        k = F.when(y <= F.col("__N"), y).otherwise(two_n - y)
-        return {
-            f"{prefix}_q": q,
-            f"{prefix}_mirror": y > F.col("__N"),
-            f"{prefix}_k": k.cast("long"),
-        }
-
-    base = pos.crossJoin(F.broadcast(totals)).withColumns(
-        {"__x_hi": F.col("position") + h2 + 1, "__x_lo": F.col("position") - h1}
+    placed = with_global_position(rows, list(order_by)).select("position", order_col, *([value] if value != order_col else []))
+    n = placed.count()
+    # Where a row appears in the sequence with its reflections: only rows near the ends do so twice.
+    here, turn = F.col("position"), 2 * max(n, 1)
+    turns = range(-(size // turn) - 1, size // turn + 2)
+    images = F.array(*[here + turn * k for k in turns], *[turn * k - 1 - here for k in turns])
+    images = F.filter(images, lambda p: (p >= -before) & (p < n + after))
+    at_end = (here < before) | (here >= n - after)
+    spread = placed.withColumn("__at", F.explode(F.when(at_end, images).otherwise(F.array(here))))
+    first = F.greatest(F.floor((F.col("__at") - after) / block), F.lit(0))
+    last = F.least(F.floor((F.col("__at") + before) / block), F.lit(max(n - 1, 0) // block))
+    spread = spread.withColumn("__block", F.explode(F.sequence(first, last)))
+    # Running sums are exact, so the difference of two of them is the sum of the rows between.
+    w = Window.partitionBy("__block").orderBy("__at")
+    amount = F.coalesce(F.col(value).cast(EXACT_SUM_TYPE), F.lit(0).cast(EXACT_SUM_TYPE))
+    summed = spread.withColumn("__sum", F.sum(amount).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    total = F.lead("__sum", after).over(w) - F.coalesce(F.lag("__sum", before + 1).over(w), F.lit(0))
+    own = (F.floor(F.col("__at") / block) == F.col("__block")) & (F.col("__at") == here)
+    return (
+        summed.withColumn("smoothed", total.cast("double") / F.lit(float(size)))
+        .where(own)
+        .select("position", *dict.fromkeys([order_col, value]), "smoothed")
+        .orderBy("position")
     )
-    base = base.withColumns(ext_prefix("__x_hi", "__hi")).withColumns(ext_prefix("__x_lo", "__lo"))
-    hi_lookup = lookup.select(F.col("k").alias("__hi_k"), F.col("S").alias("__hi_S"))
-    lo_lookup = lookup.select(F.col("k").alias("__lo_k"), F.col("S").alias("__lo_S"))
-    joined = base.join(hi_lookup, "__hi_k").join(lo_lookup, "__lo_k")
-
-    def ext_value(prefix: str):
-        two_t = F.col("__T") * 2
-        t_y = F.when(F.col(f"{prefix}_mirror"), two_t - F.col(f"{prefix}_S")).otherwise(F.col(f"{prefix}_S"))
-        return F.col(f"{prefix}_q").cast(EXACT_SUM_TYPE) * two_t + t_y
-
-    window_sum = ext_value("__hi") - ext_value("__lo")
-    return joined.select(
-        "position",
-        F.col(order_col).alias(order_col) if order_col != value else F.col(order_col),
-        F.col(value),
-        (window_sum.cast("double") / F.lit(float(size))).alias("smoothed"),
-    ).orderBy("position")
-
-

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tunescope.operators.search import artist_index, artist_search_counts
 from tunescope.sources.tables import read_table, table_path
-from tunescope.streaming.common import as_glob, read_batches, stream_paths, write_batch
+from tunescope.streaming.common import BATCH_BYTES, as_glob, read_batches, stream_paths, write_batch
 
 TERMS_SCHEMA = T.StructType(
     [
@@ -33,7 +33,7 @@ ANSWER_SCHEMA = T.StructType(
 
 
 def run_search_stream(
-    spark: SparkSession, terms_path: str, catalogue: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, terms_path: str, catalogue: DataFrame, out_dir: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES
 ) -> None:
     """Answer every search available now (resuming from ``checkpoint``), then stop."""
     artists, postings = artist_index(catalogue)
@@ -41,7 +41,7 @@ def run_search_stream(
     postings.write.mode("overwrite").parquet(f"{out_dir}/index/postings")
     index = (spark.read.parquet(f"{out_dir}/index/artists"), spark.read.parquet(f"{out_dir}/index/postings"))
 
-    stream = spark.readStream.schema(TERMS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(as_glob(terms_path))
+    stream = spark.readStream.schema(TERMS_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(as_glob(terms_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(artist_search_counts(None, batch, index=index), f"{out_dir}/answers", batch_id)
