@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 import os
+import textwrap
 
 import pytest
 
@@ -91,3 +92,54 @@ def test_licences_are_own_or_inherited_from_the_nearest_directory(spark):
     }
     assert licenses.scan_licenses(files.limit(0), templates).count() == 0
     assert {r.origin for r in licenses.scan_licenses(files.filter("path = 'readme'"), templates).collect()} == {"none"}
+
+
+def test_full_licence_texts_are_known_without_title_and_in_other_lines(spark):
+    templates = licenses.notice_templates(spark)
+    texts = {r.license: r.text for r in templates.collect() if r.text.count("\n") > 5}
+    assert len(texts) > 20
+    # The author is made up.
+    changed = {k: "Copyright (c) 2020 A. N. Author\n\n" + textwrap.fill(" ".join(v.split("\n")[1:]), 60) for k, v in texts.items()}
+    files = spark.createDataFrame([(f"{k}/LICENSE", v) for k, v in changed.items()] + [(f"{k}/src/x.py", "code") for k in changed], "path string, text string")
+    found = {r.path: (r.license, r.origin) for r in licenses.scan_licenses(files, templates).collect()}
+    assert found == {f"{k}/LICENSE": (k, "own") for k in changed} | {f"{k}/src/x.py": (k, "inherited") for k in changed}
+
+
+GPL_HEADER = """
+ This program is free software; you can redistribute it and/or modify
+ it under the terms of the GNU General Public License as published by
+ the Free Software Foundation; either version 2 of the License, or
+ (at your option) any later version.
+
+ This program is distributed in the hope that it will be useful,
+ but WITHOUT ANY WARRANTY; without even the implied warranty of
+ MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ GNU General Public License for more details.
+"""
+APACHE_HEADER = """
+ Licensed under the Apache License, Version 2.0 (the "License");
+ you may not use this file except in compliance with the License.
+ You may obtain a copy of the License at
+
+     http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+@pytest.mark.parametrize("after", ["", "\n" + "int value = compute(other);\n" * 50])
+def test_headers_and_tags_in_source_files(spark, after):
+    # Made-up files around the headers that these licenses recommend.
+    marked = lambda text, mark: "\n".join(mark + line for line in text.strip("\n").split("\n"))
+    files = {
+        "gpl.c": ("/* Sorts numbers.\n" + marked(GPL_HEADER, " *") + "\n */", "GPL-2.0"),
+        "lgpl.c": ("/*" + GPL_HEADER.replace("General", "Lesser General").replace("version 2 ", "version 2.1 ") + "*/", "LGPL-2.1"),
+        "gpl.py": ("#!/usr/bin/env python\n" + marked(GPL_HEADER.replace("version 2", "version 3"), "#"), "GPL-3.0"),
+        "apache.sql": (marked(APACHE_HEADER, "--"), "Apache-2.0"),
+        "tag.c": ("// SPDX-License-Identifier: MIT", "MIT"),
+        "rare.c": ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "GPL-2.0-only WITH Linux-syscall-note"),
+        "either.c": ("# SPDX-License-Identifier: (MIT OR Apache-2.0)", "(MIT OR Apache-2.0)"),
+        "said.c": ("# (SPDX-License-Identifier: ISC).", "ISC"),
+        "none.c": ("# SPDX-License-Identifier: NONE", None),
+        "other.c": ("# Copyright of nobody. All rights of this made-up text are reserved.", None),
+    }
+    rows = spark.createDataFrame([(k, text + after) for k, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(rows, licenses.notice_templates(spark)).collect()} == {k: v for k, (_, v) in files.items()}

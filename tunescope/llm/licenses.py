@@ -1,13 +1,17 @@
 """License scans: what a file says itself, else what the nearest directory above it says.
 
-License notices are compared with templates as sparse TF-IDF vectors by cosine. Notices are the
-lines of any file that use a word such notices have; a licence file (LICENSE, COPYING and the like)
-is also compared as a whole. Files without a notice inherit from the nearest directory, their own or
-one above, that has a licence file. All steps are joins and aggregates of built-in functions.
+An SPDX tag names the license outright. Other notices are compared with templates (full texts,
+standard headers and usual one-line notices) as sparse TF-IDF vectors by cosine. Notices are the
+lines, paragraphs and comments of any file that use a word such notices have; a licence file
+(LICENSE, COPYING and the like) is also compared as a whole. Files without a notice inherit from the
+nearest directory, their own or one above, that has a licence file. All steps are joins and
+aggregates of built-in functions.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,19 +29,82 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-_NOTICE = r"(?i)licen[cs]e|copyright|spdx|creative commons|public domain"
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} "
+    "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+)
+_GNU_ONLY = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} "
+    "version {1} as published by the Free Software Foundation."
+)
+_GNU_REST = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have "
+    "received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+_APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+    "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+)
+#: The headers that licenses recommend for source files, whole and their first paragraph alone.
+HEADERS = [
+    *((name, (form + rest).format(*gnu)) for name, gnu in _GNU_LICENSES.items() for form in (_GNU, _GNU_ONLY) for rest in ("", _GNU_REST)),
+    ("Apache-2.0", _APACHE),
+    (
+        "Apache-2.0",
+        f'{_APACHE} Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" '
+        "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License.",
+    ),
+    (
+        "Apache-2.0",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with "
+        "this work for additional information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 "
+        '(the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "Artistic-1.0-Perl OR GPL-1.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the same terms as Perl itself.",
+    ),
+]
+_NOTICE = r"(?i)licen[cs]e|copyright|spdx|creative commons|public domain|express or implied"
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*(?!none\b|noassertion\b)(\(*[a-z0-9](?:[\w.+-]*[\w+])?\)*(?:[ \t]+(?:and|or|with)[ \t]+\(*[a-z0-9](?:[\w.+-]*[\w+])?\)*)*)"
+_COMMENT_LINE = r"[ \t]*(?://|#|--|;|%)"
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    """The usual notices as rows of license and text."""
-    return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    """Full texts, standard headers and usual notices as rows of license and text."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in (resources(__package__) / "license_texts").iterdir()]
+    return spark.createDataFrame([*sorted(texts), *HEADERS, *NOTICES.items()], "license string, text string")
+
+
+def _parts(text: Column) -> Column:
+    """The lines, paragraphs and comments of a text. A comment is what stands between block marks, or
+    neighbouring lines that all begin with a comment mark; text around comments counts as one too."""
+    marked = F.regexp_replace(text, r'/\*|\*/|<!--|-->|"""|\'\'\'', "\f")
+    marked = F.regexp_replace(marked, rf"(?m)^({_COMMENT_LINE}.*\n)(?!{_COMMENT_LINE})", "$1\f")
+    marked = F.regexp_replace(marked, rf"(?m)^(?!{_COMMENT_LINE})(.*\n)(?={_COMMENT_LINE})", "$1\f")
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(marked, r"\n[^\p{L}\p{N}]*\n|\f"), F.split(marked, "\f")))
 
 
 def _terms(rows: DataFrame, key: str) -> DataFrame:
-    """(key, term, n) of the words of every text, by letters and digits, in lower case."""
+    """(key, term, n) of the words of every text, by letters and digits, in lower case. n grows with the
+    log of the count: long texts of any subject would else be alike by their commonest words."""
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}.]+|\.(?!\p{N})"))
-    return rows.select(key, words.alias("term")).filter("term <> ''").groupBy(key, "term").agg(F.count("*").alias("n"))
+    return rows.select(key, words.alias("term")).filter("term <> ''").groupBy(key, "term").agg((F.log(F.count("*")) + 1).alias("n"))
 
 
 def license_similarity(texts: DataFrame, templates: DataFrame) -> DataFrame:
@@ -79,8 +146,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least: float = 0.6) ->
     """The license of every file of ``files`` (path, text; other columns are ignored).
 
     Returns a row per path: path, license, similarity (cosine to the best template) and origin:
-    ``own`` if a notice in the file is at least ``least`` similar to a template, ``inherited`` if the
-    nearest directory with such a licence file gives it, else ``none`` with nulls.
+    ``own`` if an SPDX tag in the file names it (as the tag has it, with similarity 1) or a notice in
+    the file is at least ``least`` similar to a template, ``inherited`` if the nearest directory with
+    such a licence file gives it, else ``none`` with nulls.
 
     Of equally similar templates, the last in the alphabet counts; of several licence files in a
     directory, the most similar. Rows that repeat a path are one file with all their notices. A row
@@ -88,12 +156,14 @@ def scan_licenses(files: DataFrame, templates: DataFrame, least: float = 0.6) ->
     result."""
     files = files.select(F.col("path").cast("string"), F.col("text").cast("string")).filter("path is not null")
     noted = files.filter(F.col("text").rlike(_NOTICE))
-    lines = noted.select("path", F.explode(F.split("text", "\n")).alias("text")).filter(F.col("text").rlike(_NOTICE))
+    tags = noted.select("path", F.explode(F.regexp_extract_all("text", F.lit(_TAG), F.lit(1))).alias("license"))
+    tags = tags.select("path", F.regexp_replace("license", r"^([^(]*?)\)+$", "$1").alias("license"), F.lit(1.0).alias("similarity"))
+    parts = noted.select("path", F.explode(_parts(F.col("text"))).alias("text")).filter(F.col("text").rlike(_NOTICE))
     whole = noted.filter(F.col("path").rlike(_LICENCE_FILE))
-    notices = cut_lineage(lines.unionByName(whole).distinct().withColumn("unit", F.xxhash64("text")))
+    notices = cut_lineage(parts.unionByName(whole).distinct().withColumn("unit", F.xxhash64("text")))
     texts = notices.groupBy("unit").agg(F.first("text").alias("text"))
     similar = license_similarity(texts, templates).filter(F.col("similarity") >= least)
-    own = join_small(notices.select("path", "unit"), similar, ["unit"]).groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("own"))
+    own = join_small(notices.select("path", "unit"), similar, ["unit"]).select("path", "license", "similarity").unionByName(tags).groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("own"))
     own = cut_lineage(own.select("path", "own.license", "own.similarity"))
     licensed = own.filter(F.col("path").rlike(_LICENCE_FILE)).groupBy(_directory(F.col("path")).alias("above")).agg(F.max(F.struct("similarity", "license")).alias("best")).select("above", "best.license", "best.similarity")
     paths = files.select("path").distinct().withColumn("directory", _directory(F.col("path")))
