@@ -10,6 +10,7 @@ from plain_words import words
 from pyspark.sql import functions as F
 
 from tunescope.llm import language, mixing, quality_classifier
+from tunescope.llm.jobs import quality_of_documents
 from tunescope.llm.quality_rules import judge_quality
 
 
@@ -47,6 +48,14 @@ def test_rules_part_good_from_bad_labels(tables):
     assert rates[1] > 0.97 and rates[0] < 0.3
 
 
+def test_all_good_documents_are_counted(spark, scratch):
+    docs = spark.range(250_000).selectExpr("id as doc_id", "concat('w', id % 1000, ' x', id % 77) as text")
+    docs.write.parquet(f"{scratch}/all-good/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{scratch}/all-good/labels.parquet")
+    # Where all documents are good, trusted and raw counts are equal.
+    assert quality_of_documents(spark, f"{scratch}/all-good").filter("abs(score) > 1e-6").count() == 0
+
+
 def test_languages_of_unseen_documents(tables, docs, none):
     model = language.fit_languages(tables.filter("doc_id % 4 <> 2"))
     unseen = language.identify_languages(tables.filter("doc_id % 4 = 2"), model)

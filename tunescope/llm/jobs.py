@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunescope.llm import contamination, language, mixing, near_duplicates, quality_classifier, quality_rules, repeated_lines, urls, warc
+from tunescope.operators.joins import join_small
 from tunescope.session import checkpoint_root, cut_lineage
 
 HOST_RULES = (
@@ -60,16 +61,13 @@ def verdicts_on_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return urls.judge_urls(_table(spark, base_dir, "pages"), HOST_RULES)
 
 
-def quality_of_documents(spark: SparkSession, base_dir: str, trusted: int = 100_000) -> DataFrame:
-    """Text statistics of every document and whether it is kept, with about ``trusted`` of the
-    documents labelled as good, drawn by a hash, as the trusted ones: doc_id, the statistics,
-    base_failed, kept, score. The raw corpus is counted whole."""
+def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept, with all documents labelled as good
+    as the trusted ones: doc_id, the statistics, base_failed, kept, score."""
     good = _table(spark, base_dir, "labels").filter("quality = 1").select("doc_id")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    good = good.filter(part < -(-1_000_000 * trusted // max(good.count(), 1)))
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    # The ids are few enough to send to every task, so that no text moves.
-    return quality_rules.judge_quality(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    # Text moves, once, only if there are too many ids to send to every task.
+    return quality_rules.judge_quality(docs, join_small(docs, good, ["doc_id"], "left_semi", salts=8))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
