@@ -6,13 +6,14 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from plain_words import lowered, words
 
 from tunescope.llm.components import connected_components
 from tunescope.llm.contamination import drop_contaminated, find_contamination
 from tunescope.llm.line_index import LineIndex
-from tunescope.llm.near_duplicates import near_duplicate_groups
+from tunescope.llm.near_duplicates import _promising, near_duplicate_groups
 from tunescope.llm.repeated_lines import drop_repeated_lines
 
 
@@ -40,6 +41,14 @@ def test_groups_are_those_of_all_pairs(docs, rows, width, percent):
     assert len(set(expected.values())) < len(rows)
 
 
+def test_sketches_that_reach_the_upper_half_of_the_hashes_are_compared_in_order():
+    whole = np.arange(125, dtype=np.uint64) * np.uint64((1 << 64) // 125)
+    # 100 of 125 hashes are at the threshold; 40 of them are among the 64 smallest.
+    part = np.concatenate((whole[24:64], whole[64:124]))
+    block = pd.DataFrame({"leader": 0, "node": [0, 1], "retained": [s[:64].view(np.int64) for s in (whole, part)]})
+    assert _promising(80, 64)(block)["node"].tolist() == [0, 1]
+
+
 def test_a_group_larger_than_a_block_is_found_whole(spark):
     text = [f"w{i}" for i in range(150)]
     rows = [(i, " ".join([*text[:k], f"new{i}", *text[k + 1 :]])) for i in range(300) for k in [i % 150]]

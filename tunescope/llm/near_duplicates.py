@@ -126,8 +126,9 @@ def common_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
 def _promising(percent: int, retained: int):
     def run(block: pd.DataFrame) -> pd.DataFrame:
         """The nodes whose union sketch with another one lets both be linked."""
-        sets = [np.sort(x) for x in block["retained"]]
-        most = np.array([s[-1] if len(s) == retained else np.iinfo(np.int64).max for s in sets])
+        # In the order that they were retained by: without a sign.
+        sets = [np.sort(np.asarray(x, dtype=np.int64).view(np.uint64)) for x in block["retained"]]
+        most = np.array([s[-1] if len(s) == retained else np.iinfo(np.uint64).max for s in sets], dtype=np.uint64)
         below = np.array([np.searchsorted(s, most, side="right") for s in sets])  # [i, j]: of i, up to j's largest
         sizes = np.array([len(s) for s in sets])
         mine = np.minimum(below, sizes[:, None])
