@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunescope.llm import contamination, language, mixing, near_duplicates, repeated_lines
 from tunescope.llm.jobs import mixing_targets
 from tunescope.operators.joins import join_small
-from tunescope.session import checkpoint_root
+from tunescope.session import checkpoint_root, cut_lineage, stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -31,9 +31,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: five-word shingles, similarity 0.8."""
-    copies = near_duplicates.near_duplicate_groups(docs).filter("not kept").select("doc_id").distinct()
-    return join_small(docs, copies, ["doc_id"], "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest doc_id: five-word
+    shingles, similarity 0.8. Every row counts by itself, also if its doc_id is null or repeated."""
+    keyed = stage(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    groups = cut_lineage(groups.select(F.col("doc_id").alias("__row"), "component_id"))
+    several = groups.filter("__row <> component_id").select("component_id").distinct()
+    members = join_small(groups, several, ["component_id"], "left_semi")
+    members = cut_lineage(members.join(keyed.select("__row", "doc_id"), "__row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    copies = join_small(members, members.groupBy("component_id").agg(first).select("first.__row"), ["__row"], "left_anti")
+    return join_small(keyed, copies.select("__row"), ["__row"], "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

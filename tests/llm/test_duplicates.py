@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from plain_words import lowered, words
 
+from corpus_pipeline import drop_near_duplicates
 from tunescope.llm.components import connected_components
 from tunescope.llm.contamination import drop_contaminated, find_contamination
 from tunescope.llm.line_index import LineIndex
@@ -64,6 +65,13 @@ def test_rows_without_id_and_repeated_rows_have_groups(spark, none):
     assert near_duplicate_groups(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(4, "a b c d e f"), (4, "a b c d e f"), (None, "a b c d e f"), (9, "a b c d e f"), (9, "g h i j k l"), (None, "m n o p q r"), (None, "m n o p q r"), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(4, "a b c d e f"), (9, "g h i j k l"), (None, "m n o p q r"), (5, None), (5, None)], key=str)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 4), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
