@@ -242,6 +242,19 @@ def test_join_small_paths_agree(spark):
     assert broadcast.exceptAll(salted).count() == 0
 
 
+def test_join_small_never_broadcasts_beyond_its_bound(spark):
+    from tunescope.operators.joins import join_small
+
+    large = spark.range(400_000).withColumn("v", F.col("id") % 7)
+    small = spark.range(210_000).withColumn("w", F.col("id") + 1)
+    for salts in (1, 16):
+        joined = join_small(large, small, ["id"], salts=salts)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert ("__salt" in plan) == (salts > 1)
+        assert joined.count() == 210_000
+
+
 def test_densities_integrate_to_one(spark):
     import random
 

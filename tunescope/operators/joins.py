@@ -4,8 +4,9 @@ The small side of the joins here is keyed by few values (a feature name, a genre
 a shuffle join would send every large-side row of one key to one task. ``join_small`` writes
 the small side to the checkpoint folder and measures it (one cheap job, and the join then reads
 the written rows). Within the bounds it is broadcast, and the large side never moves. Beyond them
-both sides are salted: the large side spreads each key over ``salts`` tasks, and the small side is
-copied once per salt.
+both sides are sorted and merged, and salted: the large side spreads each key over ``salts`` tasks,
+and the small side is copied once per salt. Where no key of the large side repeats much, one salt
+is enough and nothing is copied.
 """
 
 from __future__ import annotations
@@ -47,11 +48,12 @@ def join_small(
     on: Sequence[str],
     how: str = "inner",
     max_rows: int = BROADCAST_ROWS,
-    salts: int = 64,
+    salts: int = 16,
     max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``large.join(small, on, how)`` with the small side broadcast when it has at most
-    ``max_rows`` rows and ``max_bytes`` bytes, else a salted shuffle join (same rows either way)."""
+    ``max_rows`` rows and ``max_bytes`` bytes, else a salted shuffle join (same rows either way).
+    Pass ``salts=1`` if the keys of ``large`` are unique or nearly so."""
     on = list(on)
     # The small side is usually an aggregate: write it once so that the size check and the
     # join read the same rows instead of computing it twice.
@@ -59,6 +61,9 @@ def join_small(
     rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(small)), F.lit(0))).first()
     if rows <= max_rows and size <= max_bytes:
         return large.join(F.broadcast(small), on, how)
+    # Spark estimates the salted side without its copies, and would still broadcast it.
+    if salts == 1:
+        return large.join(small.hint("merge"), on, how)
     salted_large = large.withColumn("__salt", row_salt(large, salts))
     salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    return salted_large.join(salted_small, on + ["__salt"], how).drop("__salt")
+    return salted_large.join(salted_small.hint("merge"), on + ["__salt"], how).drop("__salt")
