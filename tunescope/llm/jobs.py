@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunescope.llm import contamination, language, mixing, near_duplicates, quality_classifier, quality_rules, repeated_lines, urls, warc
+from tunescope.llm import contamination, language, merkle, mixing, near_duplicates, quality_classifier, quality_rules, repeated_lines, urls, warc
 from tunescope.operators.joins import join_small
 from tunescope.session import checkpoint_root, cut_lineage
 
@@ -105,3 +105,16 @@ def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = docs.join(_table(spark, base_dir, "labels").select("doc_id", "quality").filter(~held_out), "doc_id")
     found = quality_classifier.score_quality(docs, quality_classifier.fit_quality(docs, labelled))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def proofs_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a copy of the table in which a fifth of the texts have
+    lost their capitals: doc_id, leaf, subroot, root, proof_sha256, folded_root, verified."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = F.when(changed, merkle.row_digest([*fields, merkle.ascii_lowered(F.col("text"))]))
+    leaves = _table(spark, base_dir, "documents").select("doc_id", "source", merkle.row_digest([*fields, "text"]).alias("leaf"), found.alias("found"))
+    proofs = merkle.merkle_proofs(leaves, "source", ["doc_id"])
+    proofs = proofs.withColumn("folded_root", merkle.folded_root(F.coalesce("found", "leaf"), F.col("path")))
+    digests = [merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")]
+    return proofs.select("doc_id", "leaf", "subroot", "root", *digests)
