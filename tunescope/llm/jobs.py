@@ -6,13 +6,15 @@ They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, qualit
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunescope.llm import contamination, language, merkle, mixing, near_duplicates, quality_classifier, quality_rules, repeated_lines, urls, warc
+from tunescope.llm import collocations, contamination, language, merkle, mixing, near_duplicates, quality_classifier, quality_rules, repeated_lines, token_files, urls, warc
 from tunescope.operators.joins import join_small
 from tunescope.session import checkpoint_root, cut_lineage
 
@@ -118,3 +120,18 @@ def proofs_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     proofs = proofs.withColumn("folded_root", merkle.folded_root(F.coalesce("found", "leaf"), F.col("path")))
     digests = [merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")]
     return proofs.select("doc_id", "leaf", "subroot", "root", *digests)
+
+
+def token_ids_of_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token files in a new folder on shared storage and read them back: doc_id, start,
+    n_tokens, ids_crc32. ``tokenizer`` is a tokenizer's JSON file, else byte_bpe_50k.json in the folder that the
+    environment variable TOKENIZER_DIR names; the driver alone reads it."""
+    text = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+    folder = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
+    found = token_files.read_documents(token_files.write_token_files(_table(spark, base_dir, "documents"), folder, text))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def collocations_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 2000 collocations of each language: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))
