@@ -243,16 +243,17 @@ def test_join_small_paths_agree(spark):
 
 
 def test_join_small_never_broadcasts_beyond_its_bound(spark):
-    from tunescope.operators.joins import join_small
+    from tunescope.operators.joins import hot_keys, join_small
 
-    large = spark.range(400_000).withColumn("v", F.col("id") % 7)
-    small = spark.range(210_000).withColumn("w", F.col("id") + 1)
-    for salts in (1, 16):
-        joined = join_small(large, small, ["id"], salts=salts)
+    large = spark.range(400_000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"))
+    small = spark.range(210_000).select(F.col("id").alias("k"), (F.col("id") + 1).alias("w"))
+    for key, hot in (("id", False), ("k", True)):
+        joined = join_small(large, small.withColumnRenamed("k", key), [key])
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
-        assert ("__salt" in plan) == (salts > 1)
-        assert joined.count() == 210_000
+        assert ("__salt" in plan) == hot
+        assert joined.count() == large.filter(F.col(key) < 210_000).count()
+    assert hot_keys(large, ["k"]) == [r[0] for r in spark.range(7, 8).select(F.xxhash64("id")).collect()]
 
 
 def test_densities_integrate_to_one(spark):

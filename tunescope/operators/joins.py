@@ -4,9 +4,9 @@ The small side of the joins here is keyed by few values (a feature name, a genre
 a shuffle join would send every large-side row of one key to one task. ``join_small`` writes
 the small side to the checkpoint folder and measures it (one cheap job, and the join then reads
 the written rows). Within the bounds it is broadcast, and the large side never moves. Beyond them
-both sides are sorted and merged, and salted: the large side spreads each key over ``salts`` tasks,
-and the small side is copied once per salt. Where no key of the large side repeats much, one salt
-is enough and nothing is copied.
+both sides are sorted and merged. Keys that fill a large part of the large side are found by a
+sketch of fixed size and salted: their rows are spread over ``salts`` tasks, and only their rows of
+the small side are copied once per salt.
 """
 
 from __future__ import annotations
@@ -42,6 +42,13 @@ def row_salt(df: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(*df.columns) + F.spark_partition_id(), F.lit(salts))
 
 
+def hot_keys(df: DataFrame, on: Sequence[str], share: float = 0.005) -> list[int]:
+    """``xxhash64`` of the keys that hold at least ``share`` of the rows of ``df``, at most 1 / share."""
+    top = F.expr(f"approx_top_k(key, {int(1 / share)}, {int(16 / share)})")
+    rows, found = df.select(F.xxhash64(*on).alias("key")).agg(F.count(F.lit(1)), top).first()
+    return [r["item"] for r in found or () if r["count"] >= share * rows]
+
+
 def join_small(
     large: DataFrame,
     small: DataFrame,
@@ -52,8 +59,8 @@ def join_small(
     max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``large.join(small, on, how)`` with the small side broadcast when it has at most
-    ``max_rows`` rows and ``max_bytes`` bytes, else a salted shuffle join (same rows either way).
-    Pass ``salts=1`` if the keys of ``large`` are unique or nearly so."""
+    ``max_rows`` rows and ``max_bytes`` bytes, else a shuffle join with hot keys salted (same rows
+    either way). Pass ``salts=1`` if no key of ``large`` is hot: the search for them is left out then."""
     on = list(on)
     # The small side is usually an aggregate: write it once so that the size check and the
     # join read the same rows instead of computing it twice.
@@ -61,9 +68,12 @@ def join_small(
     rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(small)), F.lit(0))).first()
     if rows <= max_rows and size <= max_bytes:
         return large.join(F.broadcast(small), on, how)
-    # Spark estimates the salted side without its copies, and would still broadcast it.
-    if salts == 1:
+    # Spark would still broadcast the small side by its own estimate, which counts no copies.
+    hot = hot_keys(large, on) if salts > 1 else []
+    if not hot:
         return large.join(small.hint("merge"), on, how)
-    salted_large = large.withColumn("__salt", row_salt(large, salts))
-    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    is_hot, none = F.xxhash64(*on).isin(hot), F.lit(0).cast("long")
+    copies = F.when(is_hot, F.sequence(none, F.lit(salts - 1).cast("long"))).otherwise(F.array(none))
+    salted_large = large.withColumn("__salt", F.when(is_hot, row_salt(large, salts)).otherwise(none))
+    salted_small = small.withColumn("__salt", F.explode(copies))
     return salted_large.join(salted_small.hint("merge"), on + ["__salt"], how).drop("__salt")
