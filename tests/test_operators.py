@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,6 +139,39 @@ def test_search_pattern(spark):
     assert hits("ÉBÈ") == ["Ébène"]
 
 
+def test_means_are_rounded_from_the_exact_fraction(spark):
+    from fractions import Fraction
+
+    from tunescope.functions.numeric import mean_half_even
+
+    rng = random.Random(9)
+    rows = [(g, rng.choice([-1, 1, 1]) * rng.randrange(1, 10**k) / 10**k) for g in range(300) for k in (2, 3, 4) for _ in range(rng.randrange(1, 5))]
+    rows += [(1000, x) for x in (0.5, 0.525)] + [(1001, None), (1002, 1e25), (1003, -0.0125), (1003, None)]
+    found = dict(spark.createDataFrame(rows, "g int, x double").groupBy("g").agg(mean_half_even("x", 3)).collect())
+    for g in {g for g, _ in rows} - {1001, 1002}:
+        values = [Fraction(repr(x)) for at, x in rows if at == g and x is not None]
+        assert found[g] == float(round(sum(values) / len(values), 3))
+    assert found[1000] == 0.512 and found[1001] is None and found[1002] == 1e25
+
+
+def test_values_far_from_the_quantiles_fall_together(spark):
+    from tunescope.operators.quantiles import _bracketed
+
+    df = spark.range(200_000).select(F.lit(0).alias("g"), (F.xxhash64("id") % 1_000_003).cast("double").alias("__v"))
+    probs = [0.9, 0.5, 0.0]
+    assert _bracketed(df, ["g"], probs).distinct().count() < 1_000
+    found = {r.prob: r.quantile for r in exact_quantiles(df, "__v", probs, ["g"], max_buffer=1000).collect()}
+    assert found == dict(zip(probs, df.agg(F.percentile("__v", probs)).first()[0], strict=True))
+
+
+def test_only_rows_that_may_repeat_are_compared(spark):
+    rows = [(i, float(i % 3), None) for i in range(50)] + [(3, 0.0, None), (3, -0.0, None), (None, float("nan"), "x"), (None, float("nan"), "x")]
+    df = spark.createDataFrame(rows, "a int, b double, c string")
+    once, several = cleaning.split_repeats(df)
+    assert (once.count(), several.count()) == (49, 5)
+    assert cleaning.dedupe_rows(df).count() == df.distinct().count() == 51
+
+
 def test_exact_quantiles_both_paths_agree(spark):
     rows = [(g, float(v)) for g in ("a", "b") for v in range(1, 1001)] + [("c", 7.0)] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
@@ -158,6 +192,18 @@ def test_histogram_edges_and_counts(spark):
     assert hc[0].lower == 2.5 and hc[-1].upper == 3.5 and sum(r["count"] for r in hc) == 2
 
 
+def test_correlations_of_columns_with_gaps_are_those_of_pandas(spark):
+    import pandas as pd
+
+    rng = random.Random(4)
+    rows = [tuple(None if rng.random() < 0.3 else rng.gauss(1000, 3) + i % 5 for i in range(4)) for _ in range(500)]
+    table = pd.DataFrame(rows, columns=list("abcd"), dtype="float64")
+    expected = table.corr()
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    found = stats.correlation_matrix(df, list("abcd"))
+    assert all(r.r == pytest.approx(expected.loc[r.x, r.y], abs=1e-12) for r in found.collect())
+
+
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "a double, b double")
     m = {(r.x, r.y): r.r for r in stats.correlation_matrix(df, ["a", "b"]).collect()}
@@ -185,8 +231,6 @@ def test_moving_average_mirrors_edges(spark):
 
 
 def test_moving_average_matches_brute_force(spark):
-    import random
-
     rnd = random.Random(7)
     rows = [(float(rnd.randint(0, 30)), f"t{i:03d}", float(rnd.randint(0, 100))) for i in range(157)]
     df = spark.createDataFrame(rows, "duration_min double, track_id string, popularity double")
@@ -257,8 +301,6 @@ def test_join_small_never_broadcasts_beyond_its_bound(spark):
 
 
 def test_densities_integrate_to_one(spark):
-    import random
-
     rnd = random.Random(3)
     rows = [(rnd.gauss(50, 12), rnd.random(), rnd.random(), "high" if i % 2 else "low") for i in range(3000)]
     df = spark.createDataFrame(rows, "popularity double, danceability double, energy double, cohort string")

@@ -52,3 +52,28 @@ def exact_avg(c: Column | str) -> Column:
     c = _col(c)
     n = F.count(c)
     return F.when(n > 0, exact_sum(c) / n.cast("double"))
+
+
+def mean_half_even(c: Column | str, digits: int) -> Column:
+    """Mean of the non-null values, rounded to ``digits`` decimals with ties to even. It is decided by the
+    exact sum and the count: the mean of 1 and 0.025 is a tie, though no double equals it. Sums of more
+    than 20 digits are rounded as doubles."""
+    c = _col(c)
+    n = F.count(c)
+    total = F.sum(c.cast(EXACT_SUM_TYPE))
+    scaled = (F.abs(total).try_cast("decimal(32,12)") * F.lit(10**digits)).cast("decimal(37,12)")
+    whole = F.floor(scaled / n).cast("decimal(25,0)")
+    # The quotient is itself rounded and may reach the next whole number.
+    whole = whole - F.when((whole * n).cast("decimal(25,0)") > scaled, 1).otherwise(0)
+    twice = 2 * (scaled - (whole * n).cast("decimal(25,0)"))
+    up = (twice > n) | ((twice == n) & (whole % 2 == 1))
+    rounded = (whole + F.when(up, 1).otherwise(0)).cast("double") / F.lit(float(10**digits))
+    return F.when(n > 0, F.coalesce(F.signum(total.cast("double")) * rounded, round_half_even(exact_avg(c), digits)))
+
+
+def mean_half_even_sql(column: str, digits: int) -> str:
+    """:func:`mean_half_even` of non-negative values as a DuckDB expression over whole numbers."""
+    units = f"CAST(replace(CAST(sum(CAST({column} AS DECIMAL(38,12))) AS VARCHAR), '.', '') AS HUGEINT) * {10**digits}"
+    per = f"(count({column})::HUGEINT * 1000000000000)"
+    whole, twice = f"({units} // {per})", f"(2 * ({units} % {per}))"
+    return f"(({whole} + CASE WHEN {twice} > {per} OR ({twice} = {per} AND {whole} % 2 = 1) THEN 1 ELSE 0 END)::DOUBLE / {10**digits})"

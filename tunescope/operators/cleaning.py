@@ -1,8 +1,9 @@
 """Cleaning operators for the raw track feed.
 
-Each operator is ``DataFrame -> DataFrame`` and lazy, except :func:`remove_outliers`, whose
-fences for one column depend on the rows that survived the previous column; it computes two
-scalars per column before building the next filter.
+Each operator is ``DataFrame -> DataFrame`` and lazy, with two exceptions. :func:`dedupe_rows`
+first finds the fingerprints that repeat. :func:`remove_outliers` computes two scalars per column
+before it builds the next filter, as the fences for one column depend on the rows that survived the
+previous one.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import types as T
 
 from tunescope.functions.numeric import nan_to_null
 from tunescope.functions.text import normalize_name
+from tunescope.operators.joins import join_small
 from tunescope.operators.quantiles import column_quantiles
-from tunescope.session import stage
+from tunescope.session import cut_lineage, stage
 
 CATEGORICAL_KEY = "categorical"
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -55,13 +57,31 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def _fingerprint(df: DataFrame) -> Column:
+    """A hash that equal rows share. Zero has one sign, as when rows are compared."""
+    floats = (T.FloatType, T.DoubleType)
+    return F.xxhash64(*[F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, floats) else F.col(f.name) for f in df.schema.fields])
+
+
+def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` that surely occur once, and those that may repeat another one.
+
+    Only the rows' fingerprints are shuffled. Rows whose fingerprint occurs once have no equal, and
+    stay where they are. ``df`` is read three times: write it first if it is costly."""
+    marked = df.withColumn("__print", _fingerprint(df))
+    several = cut_lineage(marked.groupBy("__print").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__print"))
+    return tuple(join_small(marked, several, ["__print"], how).drop("__print") for how in ("left_anti", "left_semi"))
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Drop rows that repeat another row in every column (null equals null, NaN equals NaN).
 
-    A partial aggregate runs before the shuffle, so a row repeated a billion times is combined
+    Whole rows are compared only where their fingerprints are equal, see :func:`split_repeats`. A
+    partial aggregate runs before their shuffle, so a row repeated a billion times is combined
     map-side instead of landing on one reducer.
     """
-    return df.dropDuplicates()
+    once, several = split_repeats(df)
+    return once.unionByName(several.dropDuplicates())
 
 
 def non_null_cells(df: DataFrame, columns: Sequence[str] | None = None) -> Column:

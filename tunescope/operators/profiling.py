@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunescope.functions.numeric import nan_to_null, round_half_even
-from tunescope.operators.cleaning import dedupe_rows, numeric_columns, text_columns
+from tunescope.operators.cleaning import numeric_columns, split_repeats, text_columns
 from tunescope.operators.quantiles import column_quantiles, fits_buffer, unpivot_values
 
 _FLOATS = (T.FloatType, T.DoubleType)
@@ -215,18 +215,17 @@ def missing_report(df: DataFrame) -> DataFrame:
     )
 
 
+def _repeats(df: DataFrame) -> DataFrame:
+    """One row: duplicate_rows, how many rows repeat an earlier one."""
+    copies = split_repeats(df)[1].groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("__more"))
+    return copies.agg(F.coalesce(F.sum("__more"), F.lit(0)).alias("duplicate_rows"))
+
+
 def duplicate_report(df: DataFrame) -> DataFrame:
     """Rows, rows repeating an earlier row (all columns, null = null, NaN = NaN), and their share."""
     rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-    distinct = dedupe_rows(df).agg(F.count(F.lit(1)).alias("__distinct"))
-    return rows.crossJoin(distinct).select(
-        "row_count",
-        (F.col("row_count") - F.col("__distinct")).alias("duplicate_rows"),
-        F.when(
-            F.col("row_count") > 0,
-            (F.col("row_count") - F.col("__distinct")).cast("double") * 100.0 / F.col("row_count"),
-        ).alias("duplicate_pct"),
-    )
+    share = F.when(F.col("row_count") > 0, F.col("duplicate_rows").cast("double") * 100.0 / F.col("row_count"))
+    return rows.crossJoin(_repeats(df)).select("row_count", "duplicate_rows", share.alias("duplicate_pct"))
 
 
 def _values_as_text(df: DataFrame) -> DataFrame:
@@ -300,10 +299,7 @@ def _frame_figures(df: DataFrame) -> DataFrame:
     for c in cols:
         missing = missing + F.count_if(_missing(df, c))
     figs = df.agg(F.count(F.lit(1)).alias("rows"), missing.alias("missing_cells"))
-    distinct = dedupe_rows(df).agg(F.count(F.lit(1)).alias("__distinct"))
-    return figs.crossJoin(distinct).select(
-        "rows", "missing_cells", (F.col("rows") - F.col("__distinct")).alias("duplicate_rows")
-    )
+    return figs.crossJoin(_repeats(df))
 
 
 def quality_report(raw: DataFrame, cleaned: DataFrame, date_col: str = "release_date") -> DataFrame:

@@ -4,6 +4,7 @@ Spark's ``percentile`` keeps every distinct value of a group in one aggregation
 final merge of a global aggregate runs in a single task. That is fine for bounded scores but not
 for play counts or durations at catalogue scale. This operator stays exact and distributed:
 
+0. bracket each quantile by a sketch, and let all values outside the brackets fall together;
 1. count each distinct (group, value) - a partial aggregate, so a hot value collapses map-side;
 2. range-partition the distinct values and number them within each range partition;
 3. turn per-partition totals (a table of at most ``partitions x groups`` rows) into offsets;
@@ -24,6 +25,8 @@ from tunescope.operators.joins import join_small
 from tunescope.session import cut_lineage, shuffle_partitions
 
 _SYNTH = "__all"
+#: A sketch's values are at most one part in so many of all rows away from the rank asked for.
+SKETCH_ACCURACY = 10_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -42,7 +45,8 @@ def exact_quantiles(
     Null and NaN values are skipped. Returns ``group_cols + [prob, quantile, n]`` with one row
     per group that has values and per requested probability.
 
-    Values are first counted per distinct (group, value). Groups with at most ``max_buffer``
+    Groups of more than ``max_buffer`` rows are sketched first, so that only values near the quantiles
+    are told apart. Values are then counted per distinct (group, value). Groups with at most ``max_buffer``
     distinct values are answered by Spark's ``percentile`` over those counts (its buffer then
     holds at most ``max_buffer`` entries); larger groups take the range-partitioned path, which
     never holds more than one range partition in a task. Both paths are exact.
@@ -69,13 +73,33 @@ def exact_quantiles(
         result = _buffered_quantiles(base, groups, probs, weight=None)
     else:
         # Written once: the sizes and both branches read the same counts.
-        counts = cut_lineage(base.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt")))
+        counts = cut_lineage(_bracketed(base, groups, probs).groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__cnt")))
         result = _quantiles_of_counts(counts, groups, probs, max_buffer)
     if synthetic:
         result = result.drop(_SYNTH)
     return result
 
 
+def _bracketed(base: DataFrame, groups: list[str], probs: Sequence[float]) -> DataFrame:
+    """``base`` with every value that can be no quantile moved to the edge of the next bracket.
+
+    A sketch of each group gives a bracket around each quantile, several times as wide as the
+    sketch's error. Values inside stay as they are; those between two brackets all become the lower
+    one's upper edge, and those before the first its lower edge. That keeps the order, so the
+    quantiles are the same, and nearly all values fall together before anything is shuffled."""
+    margin, last = 4 / SKETCH_ACCURACY, 2 * len(probs) - 1
+    at = [min(1.0, max(0.0, p + side)) for p in sorted(probs) for side in (-margin, margin)]
+    sketch = base.groupBy(*groups).agg(F.percentile_approx("__v", at, SKETCH_ACCURACY).alias("__b"), F.min("__v").alias("__min"), F.max("__v").alias("__max"))
+    v = F.col("__v")
+    edges = [F.col("__min") if p == 0 else F.col("__max") if p == 1 else F.col("__b")[i] for i, p in enumerate(at)]
+    moved = F.when(v <= edges[0], edges[0])
+    for i in range(1, last + 1, 2):
+        moved = moved.when(v <= edges[i], v)
+        if i < last:
+            moved = moved.when(v < edges[i + 1], edges[i])
+    return join_small(base, sketch, groups).select(*groups, moved.otherwise(edges[last]).alias("__v"))
+
+
 def _quantiles_of_counts(counts: DataFrame, groups: list[str], probs: Sequence[float], max_buffer: int) -> DataFrame:
     sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
     large = sizes.where(F.col("__d") > F.lit(max_buffer)).select(*groups)

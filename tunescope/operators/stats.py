@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -374,35 +375,32 @@ def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
     idx = {c: i for i, c in enumerate(cols)}
     # ``means`` is one row: attaching it by broadcast is bounded whatever the input size.
     centred = df.crossJoin(F.broadcast(means)).select(
-        *[(value[c] - F.col(f"__m{idx[c]}")).alias(f"__d{idx[c]}") for c in cols],
-        *[value[c].alias(f"__v{idx[c]}") for c in cols],
+        *[(value[c] - F.col(f"__m{i}")).alias(f"d{i}") for c, i in idx.items()],
+        *[value[c].alias(f"v{i}") for c, i in idx.items()],
     )
-    # Long form, one row per (input row, pair): a narrow aggregate grouped by pair, combined
-    # map-side into one row per pair per partition.
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("k"),
-                F.col(f"__d{idx[a]}").alias("da"),
-                F.col(f"__d{idx[b]}").alias("db"),
-                F.col(f"__v{idx[a]}").alias("va"),
-                F.col(f"__v{idx[b]}").alias("vb"),
-            )
-            for k, (a, b) in enumerate(pairs)
-        ]
-    )
-    long = centred.select(F.explode(entries).alias("__e")).select("__e.*").where(
-        F.col("da").isNotNull() & F.col("db").isNotNull()
-    )
-    sums = long.groupBy("k").agg(
+    # Rows that lack the same columns are summed together: among their other columns, every pair is
+    # complete. A task so sends one row of co-moments for each such group, whatever the number of pairs.
+    present = reduce(Column.__add__, [F.when(F.col(f"d{i}").isNotNull(), 1 << i).otherwise(0) for i in idx.values()])
+    products = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in idx.values()})
+    moments = centred.groupBy(present.alias("present")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("da").alias("sa"),
-        F.sum("db").alias("sb"),
-        F.sum(F.col("da") * F.col("da")).alias("saa"),
-        F.sum(F.col("db") * F.col("db")).alias("sbb"),
-        F.sum(F.col("da") * F.col("db")).alias("sab"),
-        (F.min("va") == F.max("va")).alias("ca"),
-        (F.min("vb") == F.max("vb")).alias("cb"),
+        *[F.sum(f"d{i}").alias(f"s{i}") for i in idx.values()],
+        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"s{i}_{j}") for i, j in products],
+        *[f(f"v{i}").alias(f"{f.__name__}{i}") for i in idx.values() for f in (F.min, F.max)],
+    )
+
+    def of_pair(k: int, i: int, j: int) -> Column:
+        low, high = sorted((i, j))
+        fields = {"sa": f"s{i}", "sb": f"s{j}", "saa": f"s{i}_{i}", "sbb": f"s{j}_{j}", "sab": f"s{low}_{high}"}
+        fields |= {"mina": f"min{i}", "maxa": f"max{i}", "minb": f"min{j}", "maxb": f"max{j}"}
+        both = F.col("present").bitwiseAND(1 << i | 1 << j) == (1 << i | 1 << j)
+        return F.when(both, F.struct(F.lit(k).alias("k"), "n", *[F.col(c).alias(name) for name, c in fields.items()]))
+
+    entries = F.array(*[of_pair(k, idx[a], idx[b]) for k, (a, b) in enumerate(pairs)])
+    sums = moments.select(F.explode(entries).alias("__e")).where("__e is not null").select("__e.*").groupBy("k").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        (F.min("mina") == F.max("maxa")).alias("ca"),
+        (F.min("minb") == F.max("maxb")).alias("cb"),
     )
     n = F.col("n").cast("double")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n

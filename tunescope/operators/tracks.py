@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunescope.functions.labels import TIER_LABELS, tier_rank
-from tunescope.functions.numeric import exact_avg, round_half_away, round_half_even
+from tunescope.functions.numeric import exact_avg, mean_half_even, round_half_away
 from tunescope.functions.text import contains_pattern
 from tunescope.operators.cleaning import (
     dedupe_rows,
@@ -47,9 +47,9 @@ def artist_rollup(tracks: DataFrame) -> DataFrame:
         .groupBy("artist_name")
         .agg(
             F.count("track_id").alias("track_count"),
-            round_half_even(exact_avg("popularity"), 2).alias("avg_popularity"),
-            round_half_even(exact_avg("danceability"), 3).alias("avg_danceability"),
-            round_half_even(exact_avg("energy"), 3).alias("avg_energy"),
+            mean_half_even("popularity", 2).alias("avg_popularity"),
+            mean_half_even("danceability", 3).alias("avg_danceability"),
+            mean_half_even("energy", 3).alias("avg_energy"),
             F.round(F.sum(F.col("stream_count").cast("decimal(38,6)")), 0).cast("long").alias("total_streams"),
         )
     )
@@ -64,7 +64,7 @@ def genre_rollup(tracks: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("track_count"),
             *[
-                round_half_even(exact_avg(c), 2).alias(f"avg_{c}")
+                mean_half_even(c, 2).alias(f"avg_{c}")
                 for c in ("popularity", "danceability", "energy", "tempo")
             ],
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunescope.functions.labels import TIER_LABELS
-from tunescope.functions.numeric import exact_avg
+from tunescope.functions.numeric import exact_avg, mean_half_even_sql
 from tunescope.operators import checks, reshape, selection, stats, tracks
 from tunescope.operators.ordering import with_global_position
 from tunescope.sources.catalogue import load_catalogue as load_catalogue_op
@@ -465,10 +465,6 @@ def _away(expr: str, d: int) -> str:
     return f"(round(({expr}) * {10**d}) / {10**d})"
 
 
-def _even(expr: str, d: int) -> str:
-    return f"(round_even(({expr}) * {10**d}, 0) / {10**d})"
-
-
 DATASET_SUMMARY_SQL = """
 SELECT count(*) AS track_count, count(DISTINCT genre) AS genre_count,
        min(release_year) AS first_year, max(release_year) AS last_year
@@ -477,9 +473,9 @@ FROM catalog_tracks
 
 TOP_ARTISTS_BY_POPULARITY_SQL = f"""
 SELECT artist_name, count(track_id) AS track_count,
-       {_even(_avg('popularity'), 2)} AS avg_popularity,
-       {_even(_avg('danceability'), 3)} AS avg_danceability,
-       {_even(_avg('energy'), 3)} AS avg_energy,
+       {mean_half_even_sql('popularity', 2)} AS avg_popularity,
+       {mean_half_even_sql('danceability', 3)} AS avg_danceability,
+       {mean_half_even_sql('energy', 3)} AS avg_energy,
        CAST(round(sum(CAST(stream_count AS DECIMAL(38,6))), 0) AS BIGINT) AS total_streams
 FROM catalog_tracks WHERE artist_name IS NOT NULL
 GROUP BY artist_name HAVING count(*) >= 5

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunescope.functions.numeric import mean_half_even_sql
 from tunescope.operators import checks, cleaning, features, profiling, selection
 from tunescope.operators.tracks import clean_tracks as clean_tracks_op
 from tunescope.operators.tracks import cleaning_audit as cleaning_audit_op
@@ -447,7 +448,8 @@ TRACK_KEY_CONFLICTS_SQL = (
 _SIDES = "SELECT {t} AS table_name, {c} AS name, is_new, popularity, stream_count FROM b"
 _SIDE = (
     "count(*) FILTER (WHERE {w}) AS {p}_n, "
-    "round_even(sum(CAST(popularity AS DECIMAL(38,12))) FILTER (WHERE {w})::DOUBLE / nullif(count(popularity) FILTER (WHERE {w}), 0) * 100, 0) / 100 AS {p}_pop, "
+    + mean_half_even_sql("(CASE WHEN {w} THEN popularity END)", 2)
+    + " AS {p}_pop, "
     "(sum(CAST(stream_count AS DECIMAL(38,6))) FILTER (WHERE {w}))::DOUBLE AS {p}_streams"
 )
 PUBLISH_PREVIEW_SQL = (
