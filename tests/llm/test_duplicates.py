@@ -15,7 +15,7 @@ from tunescope.llm.components import connected_components
 from tunescope.llm.contamination import drop_contaminated, find_contamination
 from tunescope.llm.line_index import LineIndex
 from tunescope.llm.near_duplicates import _promising, near_duplicate_groups
-from tunescope.llm.repeated_lines import drop_repeated_lines
+from tunescope.llm.repeated_lines import drop_repeated_lines, lookup_parts
 
 
 def _shingles(text: str | None, width: int) -> set[tuple]:
@@ -57,6 +57,14 @@ def test_a_group_larger_than_a_block_is_found_whole(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_large_sets_are_compared_in_smaller_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tunescope.llm.near_duplicates.BLOCK_SHINGLES", 300)
+    text = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join([*text[:i], f"new{i}", *text[i + 1 :]])) for i in range(30)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_rows_without_id_and_repeated_rows_have_groups(spark, none):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f"), (5, None)]
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -103,6 +111,11 @@ def test_repeated_lines_go_by_either_way(docs, rows, none, sent_lines):
     assert drop_repeated_lines(none, sent_lines=sent_lines).count() == 0
 
 
+def test_copies_of_the_index_grow_with_the_lookups(spark):
+    copies = lambda n: lookup_parts(spark.range(n).selectExpr("id % 4 as shard"), lookups=100).agg({"parts": "sum"}).first()[0]
+    assert [copies(n) for n in (4, 4000, 8000, 16_000)] == [4, 40, 80, 160]
+
+
 def test_the_line_index_is_minimal_perfect_and_survives_packing():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 20_000, dtype=np.uint64))
     known, other = keys[::2], keys[1::2]

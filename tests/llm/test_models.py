@@ -75,6 +75,23 @@ def test_a_text_in_another_script_is_rejected(spark, tables):
     assert language.identify_languages(texts, model).first().rejected
 
 
+@pytest.mark.parametrize("unknown", ["es", "fr", "de"])
+def test_longer_texts_in_an_unlearnt_language_are_rejected(tables, unknown):
+    texts = tables.filter("lang is not null and length(text) > 400")
+    model = language.fit_languages(texts.filter(F.col("lang") != unknown).filter("doc_id % 4 <> 2"))
+    unseen = texts.filter((F.col("lang") == unknown) | F.expr("doc_id % 4 = 2"))
+    rates = {r[0]: r[1] for r in language.identify_languages(unseen, model).groupBy(F.col("lang") == unknown).agg(F.avg(F.col("rejected").cast("int"))).collect()}
+    assert rates[True] > 0.95 and rates[False] < 0.02
+
+
+def test_quality_needs_no_bad_labels(tables):
+    good = tables.filter("quality = 1")
+    model = quality_classifier.fit_quality(tables, good.filter("doc_id % 5 <> 0"))
+    found = quality_classifier.score_quality(tables.filter("doc_id % 5 = 0"), model).join(tables.select("doc_id", "quality"), "doc_id")
+    rates = {r.quality: r.rate for r in found.groupBy("quality").agg(F.avg("predicted").alias("rate")).collect()}
+    assert rates[1] > 0.9 and rates[0] < 0.3
+
+
 def test_quality_of_unseen_documents(tables, docs, none):
     labelled = tables.filter("quality is not null")
     model = quality_classifier.fit_quality(tables, labelled.filter("doc_id % 5 <> 0"))

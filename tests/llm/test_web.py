@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 import os
+import re
 import textwrap
 
 import pytest
@@ -22,10 +23,10 @@ RULES = [urls.Rule("net", "/", "block"), urls.Rule("example.net", "/en/", "allow
         ("http://example.net/de/", ("example.net", "/de/", "net/", "block")),
         ("http://example.net", ("example.net", "", None, "allow")),
         ("http://notnet/", ("notnet", "/", None, "allow")),
-        ("http://free-bets.com/x", ("free-bets.com", "/x", None, "block")),
-        ("http://free.com/free", ("free.com", "/free", None, "allow")),
+        ("http://poker-bets.com/x", ("poker-bets.com", "/x", None, "block")),
+        ("http://bets.com/bets", ("bets.com", "/bets", None, "allow")),
         ("http://Casino.com#/a", ("casino.com", "", None, "block")),
-        ("http://casinos.com/", ("casinos.com", "/", None, "allow")),
+        ("http://casinova.com/", ("casinova.com", "/", None, "allow")),
         ("http://casino.a.org/", ("casino.a.org", "/", "a.org/", "allow")),
         ("no scheme", ("", "", None, "allow")),
         (None, ("", "", None, "allow")),
@@ -143,3 +144,21 @@ def test_headers_and_tags_in_source_files(spark, after):
     }
     rows = spark.createDataFrame([(k, text + after) for k, (text, _) in files.items()], "path string, text string")
     assert {r.path: r.license for r in licenses.scan_licenses(rows, licenses.notice_templates(spark)).collect()} == {k: v for k, (_, v) in files.items()}
+
+
+@pytest.mark.parametrize(("path", "is_licence"), [("LICENSE", True), ("a/COPYING.LESSER", True), ("LICENSE-MIT", True), ("MIT-LICENSE.txt", True), ("LICENSE-2.0.txt", True), ("src/license_check.py", False), ("licenses.json", False), ("a/copying_files.md", False)])
+def test_only_licence_files_pass_their_licence_on(path, is_licence):
+    assert bool(re.search(licenses._LICENCE_FILE, path)) == is_licence
+
+
+@pytest.mark.parametrize(("url", "verdict"), [
+    ("https://www.lucky-casino.invalid/", "block"),
+    ("http://a.invalid/online-poker/slots?x=1", "block"),
+    ("https://shop.invalid/free-returns/track-order", "allow"),
+    ("https://farm.invalid/adult-education", "allow"),
+    ("https://essex.invalid/pokerface", "allow"),
+    ("https://games.invalid/poker", "allow"),
+])
+def test_the_vocabulary_on_hosts_made_up_for_it(spark, url, verdict):
+    pages = spark.createDataFrame([(1, url)], "page_id long, url string")
+    assert urls.judge_urls(pages, []).first().verdict == verdict

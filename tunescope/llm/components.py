@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunescope.operators.joins import join_small
 from tunescope.session import cut_lineage
 
 
 def _towards_least(links: DataFrame, only_larger: bool) -> DataFrame:
     """Tie the neighbours of every node ``u`` (or only those larger than it) to the least node
     among ``u`` and its neighbours. ``links`` holds (u, v)."""
-    least = links.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
-    moved = links.join(least, "u")
+    least = cut_lineage(links.groupBy("u").agg(F.least("u", F.min("v")).alias("least")))
+    moved = join_small(links, least, ["u"])
     moved = moved.filter("v > u") if only_larger else moved.unionByName(least.select("u", F.col("u").alias("v"), "least"))
     return moved.filter("v <> least").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
 
@@ -22,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node: columns ``node``, ``component``.
 
     Alternates two steps that keep the components and shorten the paths, until every node points
-    at the least node of its component. Both are joins and partial aggregates, so a node with very
-    many neighbours is spread over tasks. Every step is written to the checkpoint folder. Loops
+    at the least node of its component. Least neighbours are found by partial aggregates and joined with hot
+    nodes salted, so a node with very many neighbours is spread over tasks. Every step is written to the checkpoint folder. Loops
     and repeated edges have no effect; rows with a null end are ignored."""
     ordered = edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     ordered, before = cut_lineage(ordered), None

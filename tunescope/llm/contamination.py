@@ -80,7 +80,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, percen
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, with all columns, that contain none of the ``items``. Rows without doc_id
-    stay."""
-    found = find_contamination(docs, items, width, percent).select("doc_id").distinct()
-    return join_small(docs, found, ["doc_id"], "left_anti")
+    """The rows of ``docs``, with all columns, that contain none of the ``items``. Rows are told apart by
+    their texts, so doc_id may be missing or repeated."""
+    text = F.xxhash64(F.col("text").cast("string"))
+    found = find_contamination(docs.select(text.alias("doc_id"), "text"), items, width, percent)
+    found = found.select(F.col("doc_id").alias("__text")).distinct()
+    return join_small(docs.withColumn("__text", text), found, ["__text"], "left_anti").drop("__text")

@@ -69,7 +69,7 @@ def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     good = _table(spark, base_dir, "labels").filter("quality = 1").select("doc_id")
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     # Text moves, once, only if there are too many ids to send to every task.
-    return quality_rules.judge_quality(docs, join_small(docs, good, ["doc_id"], "left_semi", salts=8))
+    return quality_rules.judge_quality(docs, join_small(docs, good, ["doc_id"], "left_semi", salts=1))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,7 +82,11 @@ HEADERS = [
 _NOTICE = r"(?i)licen[cs]e|copyright|spdx|creative commons|public domain|express or implied"
 _TAG = r"(?i)SPDX-License-Identifier:[ \t]*(?!none\b|noassertion\b)(\(*[a-z0-9](?:[\w.+-]*[\w+])?\)*(?:[ \t]+(?:and|or|with)[ \t]+\(*[a-z0-9](?:[\w.+-]*[\w+])?\)*)*)"
 _COMMENT_LINE = r"[ \t]*(?://|#|--|;|%)"
-_LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
+#: Names of licence files: LICENSE, COPYING.LESSER, LICENSE-MIT, LICENSE-2.0.txt and the like, but not license_check.py.
+_LICENCE_FILE = (
+    r"(?i)(^|/)((mit|bsd|apache|l?gpl)[-_])?(licen[cs]e|copying|unlicen[cs]e)"
+    r"([-_.](mit|bsd|apache|[al]?gpl|mpl|isc|zlib|cc0?|lesser|lib|v?[0-9]+))*(\.(txt|md|markdown|rst|adoc|html?))?$"
+)
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:

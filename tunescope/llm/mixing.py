@@ -10,6 +10,7 @@ so do the targets, so a web crawl may have millions of sources.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -104,6 +105,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = SWEEP
             fitted = cut_lineage(fitted.withColumn("weight", F.col("weight") * F.col("factor")).drop("value", "factor"))
         if moved < CLOSE:
             break
+    else:
+        logging.getLogger(__name__).warning("after %d sweeps, the last one still moved shares by up to %.2f %%", sweeps, 100 * moved)
     return fitted
 
 

@@ -32,7 +32,9 @@ from tunescope.llm.components import connected_components
 from tunescope.llm.tokens import longs, mix, pieces, shingle_hashes, text_buffer, words_of
 from tunescope.session import cut_lineage
 
+#: Documents and shingles that a block takes from a group, about; it holds two such parts.
 BLOCK = 128
+BLOCK_SHINGLES = 1 << 21
 #: Standard deviations of a sketch's estimate that candidate search allows for.
 DEVIATIONS = 6
 
@@ -90,10 +92,11 @@ def _groups_to_compare(sets: DataFrame, percent: int, retained: int) -> DataFram
 
 
 def _in_blocks(groups: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of every group's nodes, dealt into blocks of at most about two times ``BLOCK``
-    rows (leader, low, high) so that each pair of a group is in at least one."""
-    parts = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    dealt = groups.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).join(rows, "node")
+    """The rows of every group's nodes (leader, node, size), dealt into blocks (leader, low, high) of bounded
+    size so that each pair of a group is in at least one."""
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    parts = groups.groupBy("leader").agg(needed.alias("parts"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    dealt = groups.drop("size").join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).join(rows, "node")
     other = F.explode(F.when(F.col("parts") < 3, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = dealt.withColumn("other", other)
     whole = F.col("parts") < 3
@@ -184,9 +187,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, re
     sets = sketches.filter("n_shingles > 0 and doc_id is not null").groupBy(identity).agg(F.min("doc_id").alias("node"), F.min_by("retained", "doc_id").alias("retained"))
     sets = cut_lineage(sets)
     groups = cut_lineage(_groups_to_compare(sets, percent, retained))
-    promising = _in_blocks(groups, sets.select("node", "retained"))
+    promising = _in_blocks(groups.withColumn("size", F.lit(retained)), sets.select("node", "retained"))
     promising = promising.groupBy("leader", "low", "high").applyInPandas(_promising(percent, retained), "leader long, node long").distinct()
-    promising = cut_lineage(promising)
+    promising = cut_lineage(promising.join(sets.select("node", F.col("n_shingles").alias("size")), "node"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     whole = _whole_sets(texts.join(promising.select("node").distinct(), "node", "left_semi"), width).dropDuplicates(["node"])
     links = _in_blocks(promising, whole).groupBy("leader", "low", "high").applyInPandas(_forest(percent), "a long, b long")

@@ -78,22 +78,43 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return w[:-1], float(w[-1])
 
 
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good rows among ``unlabelled`` ones, by trusted rows alone.
+
+    A model learns to tell the two apart on half of the rows. Among the other half, every region of high scores
+    holds a share of the unlabelled rows that is at least the prior times its share of the trusted ones. The
+    region where this says the most gives the estimate; it is seldom too low."""
+    found = []
+    for k in (0, 1):
+        weights, intercept = minimise_risk(positive[k::2], unlabelled[k::2], 0.5)
+        trusted, others = (np.sort(x[1 - k :: 2] @ weights + intercept) for x in (positive, unlabelled))
+        if not len(trusted) or not len(others):
+            return 0.5
+        limits = np.quantile(trusted, np.linspace(0, 0.9, 91))
+        above = [1 - np.searchsorted(x, limits) / len(x) for x in (trusted, others)]
+        found.append((above[1] / np.maximum(above[0], 1e-9)).min())
+    return float(np.mean(found))
+
+
 def fit_quality(docs: DataFrame, labelled: DataFrame) -> QualityModel:
     """Learn from the texts of ``docs`` (doc_id, text), which are taken as unlabelled, and from the
-    trusted ones of ``labelled`` (doc_id, text, quality 0 or 1). The share of trusted rows among the
-    labelled ones estimates the class prior; texts of other rows are not used. About ``EXAMPLES``
+    trusted ones of ``labelled`` (doc_id, text, quality 0 or 1). The class prior is the share of
+    trusted rows among the labelled ones, or, if no row is labelled as bad, estimated from trusted and
+    unlabelled texts. Texts of bad rows are not used. About ``EXAMPLES``
     rows of each kind reach the driver, as features of 2 kB. Without trusted or unlabelled texts,
     the model gives every text the prior (a half if that is unknown too)."""
     rows = labelled.filter("quality is not null")
     total, good = rows.agg(F.count("*"), F.sum(F.expr("int(quality = 1)"))).first()
     positive, unlabelled = _sample(rows.filter("quality = 1"), good or 0), _sample(docs, docs.count())
-    prior = (good or 0) / total if total else 0.5
-    prior = min(max(prior, 0.01), 0.99)
+    prior = min(max((good or 0) / total if total else 0.5, 0.01), 0.99)
     if not len(positive) or not len(unlabelled):
         width = SIZE + 5
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(prior / (1 - prior))))
     means, scales = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    return QualityModel(means, scales, *minimise_risk((positive - means) / scales, (unlabelled - means) / scales, prior))
+    positive, unlabelled = (positive - means) / scales, (unlabelled - means) / scales
+    if good == total:
+        prior = min(max(estimated_prior(positive, unlabelled), 0.01), 0.99)
+    return QualityModel(means, scales, *minimise_risk(positive, unlabelled, prior))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

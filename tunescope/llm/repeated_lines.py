@@ -20,13 +20,14 @@ from pyspark.sql import types as T
 
 from tunescope.llm.line_index import LineIndex
 from tunescope.llm.tokens import lines_of, longs, pieces, text_buffer
+from tunescope.operators.joins import join_small
 from tunescope.session import cut_lineage
 
 SHARD_LINES = 1 << 16
 #: An index of at most so many lines is sent to every task: 24 bytes a line and a few bits.
 SENT_LINES = 2_000_000
-#: Documents whose hashes one task looks up in one shard at a time.
-ASKING_DOCS = 20_000
+#: Lookups in one shard that one task does at a time.
+LOOKUPS = 1 << 20
 _PARTS = ["sizes", "taken", "fingerprints", "counts", "keepers"]
 _NO_ID = np.iinfo(np.int64).min
 
@@ -127,6 +128,11 @@ def _drop_by_sent_index(docs: DataFrame, shards: DataFrame, n_shards: int, min_c
     return docs.mapInArrow(run, schema)
 
 
+def lookup_parts(asked: DataFrame, lookups: int = LOOKUPS) -> DataFrame:
+    """Into how many parts the lookups (column shard) of each shard are dealt: shard, parts."""
+    return asked.groupBy("shard").agg(F.ceil(F.count("*") / lookups).cast("int").alias("parts"))
+
+
 def _drop_by_asking_shards(docs: DataFrame, shards: DataFrame, n_shards: int, min_chars: int) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -155,12 +161,14 @@ def _drop_by_asking_shards(docs: DataFrame, shards: DataFrame, n_shards: int, mi
 
             yield _without(batch, schema.names, drops)
 
-    # A line that very many documents hold is asked for by all of them: their ids deal the asking
-    # into parts of bounded size, and a shard goes to each part.
-    parts = max(1, -(-docs.count() // ASKING_DOCS))
     asked = docs.select("doc_id", "text").mapInArrow(ask, "asker long, key long")
-    asked = asked.select("asker", "key", F.pmod("key", F.lit(n_shards)).cast("int").alias("shard"), F.pmod(F.xxhash64("asker"), F.lit(parts)).cast("int").alias("part"))
-    copies = shards.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asked = cut_lineage(asked.select("asker", "key", F.pmod("key", F.lit(n_shards)).cast("int").alias("shard")))
+    # A line that very many documents hold is asked for by all of them. A shard with many lookups is copied,
+    # once for each part of them, so copies grow with the lookups alone.
+    parts = lookup_parts(asked)
+    part = F.pmod(F.xxhash64("asker"), F.col("parts")).cast("int").alias("part")
+    asked = join_small(asked, parts, ["shard"]).select("asker", "key", "shard", part)
+    copies = join_small(shards, parts, ["shard"], salts=1).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     gone = asked.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInPandas(answer, "asker long, key long")
     gone = gone.groupBy("asker").agg(F.collect_set("key").alias("to_drop"))
     asking = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_NO_ID)))

@@ -19,12 +19,17 @@ class Rule(NamedTuple):
     verdict: str
 
 
-#: Terms that reject a URL alone, in lower case.
-STRICT_TERMS = ("adult-x", "casino", "escorts", "hentai", "porn", "porno", "viagra", "warez", "xxx")
-#: Terms that reject a URL if it has several different ones, in lower case.
+#: Terms that reject a URL alone, in lower case: pornography, gambling, prescription drugs without one, and pirated software.
+STRICT_TERMS = (
+    "bdsm", "blackjack", "camgirl", "camgirls", "camsex", "casino", "casinos", "cialis", "erotik", "escorts", "fetish", "gangbang",
+    "hardcore", "hentai", "keygen", "kamagra", "levitra", "milf", "nulled", "onlyfans", "payday-loans", "porn", "porno", "pornos",
+    "sexcam", "sexcams", "sportsbook", "tramadol", "viagra", "warez", "xanax", "xxx",
+)
+#: Terms that reject a URL only if it has several different ones, in lower case: each is common on such sites, and found on others.
 SOFT_TERMS = (
-    "ads", "adult", "bet", "bets", "betting", "bingo", "cam", "cams", "cheap", "clicks", "crack", "dating", "farm", "free",
-    "keygen", "loan", "loans", "pharmacy", "pills", "poker", "promo", "sex", "sexy", "slots", "spam", "torrent", "track", "win",
+    "adult", "amateur", "babes", "bet", "bets", "betting", "bingo", "cams", "crack", "cracked", "dating", "escort", "hookup", "jackpot",
+    "lottery", "naked", "nude", "nudes", "payday", "pharmacy", "pills", "poker", "rx", "serial", "sex", "sexy", "singles", "slot",
+    "slots", "steroids", "teen", "torrent", "torrents", "vip", "wager", "webcam",
 )
 
 
