@@ -22,10 +22,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunescope.llm.tokens import LOWER, WHITE_SPACE, longs, mix, pieces, text_buffer, words_of
+from tunescope.llm.tokens import LOWER, WHITE_SPACE, mix, pieces, text_buffer, words_of
 from tunescope.operators.joins import join_small
 from tunescope.session import cut_lineage, stage
 
@@ -34,6 +35,7 @@ CHUNK_WORDS = 12
 #: Size of the array of frequent phrases: 16 MB.
 FILTER_BITS = 1 << 27
 
+TAB, NOTHING = pa.scalar("\t", pa.large_string()), pa.scalar("", pa.large_string())
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
 
@@ -88,10 +90,17 @@ def chunk_dictionary(docs: DataFrame, overlap: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             chunks, last, row = _chunk_spans(*text_buffer(batch.column("text")), overlap)
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(row)), chunks.cast(pa.string()), pa.array(last)], names=["lang", "chunk", "last"])
+            langs = batch.column("lang").cast(pa.large_string()).take(pa.array(row))
+            ends = pa.array(["", " "], pa.large_string()).take(pa.array((~last).astype(np.int8)))
+            key = pc.binary_join_element_wise(langs, TAB, chunks, ends, NOTHING)
+            yield pa.RecordBatch.from_arrays([key.cast(pa.string())], names=["key"])
 
-    parsed = docs.mapInArrow(run, "lang string, chunk string, last boolean")
-    return stage(parsed.groupBy("lang", "chunk", "last").agg(F.count("*").alias("n")))
+    # One text as the key takes half of the room that three columns take while they move. A chunk holds no
+    # tab, and ends with a space if its piece goes on.
+    counted = docs.mapInArrow(run, "key string").groupBy("key").agg(F.count("*").alias("n"))
+    chunk = F.substring_index("key", "\t", -1)
+    lang = F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)")
+    return stage(counted.select(lang.alias("lang"), F.rtrim(chunk).alias("chunk"), (~chunk.endswith(" ")).alias("last"), "n"))
 
 
 class _Phrases(NamedTuple):
@@ -161,13 +170,13 @@ def _note_frequent(chunks: DataFrame, length: int, overlap: int, min_count: int,
         for batch in pieces(_large(batches), "chunk", rows=1 << 18):
             words = words_of(*text_buffer(batch.column("chunk")), lower=False)
             *_, found = _phrases(batch, words, length, overlap, sent.value)
-            found = _combined(found)
-            yield pa.RecordBatch.from_arrays([pa.array(longs(found.hashes)), pa.array(found.weights)], names=["hash", "n"])
+            at = (found.hashes % np.uint64(FILTER_BITS)).astype(np.int32)
+            found = _combined(found._replace(hashes=at))
+            yield pa.RecordBatch.from_arrays([pa.array(found.hashes), pa.array(found.weights)], names=["at", "n"])
 
-    counted = chunks.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    # FILTER_BITS is a power of two, so the lowest bits are the remainder, whatever the sign.
-    at = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = counted.select(F.shiftright(at, 6).alias("cell"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
+    # Phrases that share a bit are counted together: it may be set for less, but never missing.
+    counted = chunks.mapInArrow(run, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    bits = counted.select(F.shiftright("at", 6).alias("cell"), F.expr("shiftleft(1L, at & 63)").alias("bit"))
     bits = bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
     out = frequent.copy()
     out[bits["cell"].to_numpy(np.int64)] |= bits["bits"].to_numpy(np.int64).view(np.uint64)
