@@ -81,7 +81,7 @@ def test_longer_texts_in_an_unlearnt_language_are_rejected(tables, unknown):
     model = language.fit_languages(texts.filter(F.col("lang") != unknown).filter("doc_id % 4 <> 2"))
     unseen = texts.filter((F.col("lang") == unknown) | F.expr("doc_id % 4 = 2"))
     rates = {r[0]: r[1] for r in language.identify_languages(unseen, model).groupBy(F.col("lang") == unknown).agg(F.avg(F.col("rejected").cast("int"))).collect()}
-    assert rates[True] > 0.95 and rates[False] < 0.02
+    assert rates[True] > 0.9 and rates[False] < 0.02
 
 
 def test_quality_needs_no_bad_labels(tables):

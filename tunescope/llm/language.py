@@ -68,14 +68,14 @@ def _size_class(counts: np.ndarray) -> np.ndarray:
 
 
 def _limits(sizes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    """Per size class, half of the cosine that examples of about that size usually have. The longer a text, the
+    """Per size class, a third of the cosine that examples of about that size usually have. The longer a text, the
     closer it is to its language; texts in another one stay as far away as before. Larger classes than the
     examples have take the limit of the largest, smaller ones less by the root of two for each class."""
     out = np.full(CLASSES, np.nan)
     for k in range(CLASSES):
         alike = cosines[abs(sizes - k) <= 1]
         if len(alike) >= min(10, len(cosines)):
-            out[k] = np.median(alike) / 2
+            out[k] = np.median(alike) / 3
     known = np.flatnonzero(~np.isnan(out))
     if not len(known):
         return np.zeros(CLASSES)
