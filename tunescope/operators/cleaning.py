@@ -68,7 +68,10 @@ def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Only the rows' fingerprints are shuffled. Rows whose fingerprint occurs once have no equal, and
     stay where they are. ``df`` is read three times: write it first if it is costly."""
-    marked = df.withColumn("__print", _fingerprint(df))
+    # The optimizer rewrites what it knows of such an expression once for each set of renamed columns, which takes
+    # very long. It knows nothing of one with a partition id; the shift leaves 0 of that.
+    nothing = F.shiftright(F.spark_partition_id(), 31)
+    marked = df.withColumn("__print", _fingerprint(df) + nothing)
     several = cut_lineage(marked.groupBy("__print").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__print"))
     return tuple(join_small(marked, several, ["__print"], how).drop("__print") for how in ("left_anti", "left_semi"))
 
