@@ -108,14 +108,16 @@ def missing_cells(df: DataFrame, columns: Sequence[str] | None = None) -> Column
     return F.lit(len(columns)) - non_null_cells(df, columns)
 
 
-def drop_sparse_rows(df: DataFrame, fraction: float = 0.5) -> DataFrame:
-    """Keep rows with at least ``floor(n_columns * fraction)`` filled cells (NaN is missing)."""
+def drop_sparse_rows(df: DataFrame, fraction: float = 0.5, columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep rows with at least ``floor(n_columns * fraction)`` filled cells (NaN is missing) in ``columns``
+    (default: all)."""
+    columns = list(columns or df.columns)
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    threshold = int(math.floor(len(df.columns) * fraction))
+    threshold = int(math.floor(len(columns) * fraction))
     # dropna's single AtLeastNNonNulls test counts NaN as missing, and stays one expression
     # for the optimizer (a sum of per-cell tests makes constraint inference explode).
-    return df.dropna(thresh=threshold) if threshold > 0 else df
+    return df.dropna(thresh=threshold, subset=columns) if threshold > 0 else df
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -125,8 +127,9 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | N
     return {c: found.get(c) for c in columns}
 
 
-def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Fill null and NaN cells with the column's exact median; the columns become double.
+def impute_median(df: DataFrame, columns: Sequence[str] | None = None, medians_of: DataFrame | None = None) -> DataFrame:
+    """Fill null and NaN cells with the column's exact median, in ``df`` or in the rows ``medians_of``; the
+    columns become double.
 
     The medians are computed first (one distributed job, eleven numbers back) and applied as
     literals, so the result is a plain projection of ``df``. A column without values stays null.
@@ -134,7 +137,7 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     columns = list(columns) if columns is not None else numeric_columns(df)
     if not columns:
         return df
-    medians = column_medians(df, columns)
+    medians = column_medians(df if medians_of is None else medians_of, columns)
     out = []
     for f in df.schema.fields:
         if f.name in columns:

@@ -17,11 +17,17 @@ from tunescope.functions.numeric import exact_avg, mean_half_even, round_half_aw
 from tunescope.functions.text import contains_pattern
 from tunescope.operators.cleaning import (
     dedupe_rows,
+    drop_sparse_rows,
     fix_data_types,
     handle_missing_values,
+    impute_median,
+    impute_text,
     normalize_columns,
 )
-from tunescope.operators.features import engineer_features
+from tunescope.operators.features import engineer_features, tracks_table
+from tunescope.operators.joins import join_small
+from tunescope.session import stage
+from tunescope.sources.tables import RAW_COLUMNS
 
 
 def clean_tracks(raw: DataFrame, fraction: float = 0.5, fill: str = "Unknown") -> DataFrame:
@@ -36,6 +42,33 @@ def clean_tracks(raw: DataFrame, fraction: float = 0.5, fill: str = "Unknown") -
     )
 
 
+def current_tracks(records: DataFrame, fraction: float = 0.5, fill: str = "Unknown") -> DataFrame:
+    """The newest record of every track id, as stored tracks: of ``records`` (file_name, record_no and the raw
+    columns), the one in the last file by name, and there the last record.
+
+    Values are those of :func:`clean_tracks` over all records, so medians are not only those of the newest.
+    Sparse records and records without an id are left out before the newest is chosen.
+    """
+    kept = stage(drop_sparse_rows(dedupe_rows(records.select(*RAW_COLUMNS)), fraction))
+    others = [c for c in RAW_COLUMNS if c != "track_id"]
+    newest = (
+        drop_sparse_rows(records, fraction, RAW_COLUMNS)
+        .where(F.col("track_id").isNotNull())
+        .groupBy("track_id")
+        .agg(F.max(F.struct("file_name", "record_no", *others)).alias("r"))
+        .select("track_id", *[f"r.{c}" for c in others])
+    )
+    filled = impute_text(impute_median(newest, medians_of=kept), fill=fill)
+    return tracks_table(engineer_features(fix_data_types(filled)))
+
+
+def merge_tracks(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """``stored`` with all rows of the track ids of ``current`` replaced by those of ``current``, and the new ones
+    added. Merging the same rows again changes nothing."""
+    old = join_small(stored, current.select("track_id").distinct(), ["track_id"], "left_anti")
+    return old.select(*stored.columns).unionByName(current)
+
+
 # ---------------------------------------------------------------- stored rollups
 
 
@@ -332,9 +365,6 @@ def _frame_stats(df: DataFrame) -> tuple[int, int]:
 def cleaning_audit(raw: DataFrame, fraction: float = 0.5, fill: str = "Unknown") -> DataFrame:
     """Rows and missing cells (null, or NaN in floating columns) before and after each step of
     :func:`clean_tracks`, columns added, and cells filled by the missing-value step."""
-    from tunescope.operators.cleaning import drop_sparse_rows, impute_median, impute_text
-    from tunescope.session import stage
-
     spark = raw.sparkSession
     s1 = normalize_columns(raw)
     s2 = dedupe_rows(s1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunescope.functions.labels import TIER_LABELS
 from tunescope.functions.numeric import exact_avg, mean_half_even_sql
 from tunescope.operators import checks, reshape, selection, stats, tracks
+from tunescope.operators.clusters import group_alike
 from tunescope.operators.ordering import with_global_position
 from tunescope.sources.catalogue import load_catalogue as load_catalogue_op
 from tunescope.sources.tables import AUDIO_FEATURES, read_table
@@ -450,6 +451,12 @@ def recheck_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.recheck_findings(_cat(spark, base_dir), TARGET_FEATURES)
 
 
+def mood_groups(spark: SparkSession, base_dir: str, k: int = 12) -> DataFrame:
+    """Every track with its mood, one of ``k`` groups of tracks that sound alike whatever their genre, for playlists."""
+    df = _cat(spark, base_dir).select("track_id", "track_name", "artist_name", "genre", *AUDIO_FEATURES)
+    return group_alike(df, AUDIO_FEATURES, k, "mood")
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 # Each statement states what the job of the same name returns, over the tables registered as
 # views under their names; the tests run them in DuckDB and compare the rows with the job's.

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from tunescope.functions.numeric import mean_half_even_sql
 from tunescope.operators import checks, cleaning, features, profiling, selection
+from tunescope.operators.drift import column_drift
+from tunescope.operators.regression import linear_fit
 from tunescope.operators.tracks import clean_tracks as clean_tracks_op
 from tunescope.operators.tracks import cleaning_audit as cleaning_audit_op
-from tunescope.sources.tables import read_table
+from tunescope.sources.tables import AUDIO_FEATURES, read_table
 
 RAW = "track_rows"
+#: Columns whose values should not shift between deliveries.
+MEASURES = ("duration_ms", "popularity", *AUDIO_FEATURES, "stream_count")
+CATEGORIES = ("genre", "country", "label", "key", "mode", "explicit")
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,6 +204,20 @@ def publish_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.publish_preview(read_table(spark, base_dir, "catalog_tracks"), clean_tracks_op(_raw(spark, base_dir)))
 
 
+def feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the values of each column have shifted from the stored catalogue to the new feed, to catch a broken
+    delivery before it is published."""
+    return column_drift(read_table(spark, base_dir, "catalog_tracks"), _raw(spark, base_dir), MEASURES, CATEGORIES)
+
+
+def predict_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The popularity to expect of every newly delivered track, from its audio features and duration as in the stored
+    catalogue: track_id, track_name, artist_name, popularity, expected_popularity."""
+    expected = linear_fit(read_table(spark, base_dir, "catalog_tracks"), "popularity", [*AUDIO_FEATURES, "duration_min"])
+    cleaned = clean_tracks_op(_raw(spark, base_dir))
+    return cleaned.select("track_id", "track_name", "artist_name", "popularity", expected.alias("expected_popularity"))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 # Each statement states what the job of the same name returns, over the tables registered as
 # views under their names; the tests run them in DuckDB and compare the rows with the job's.
@@ -464,3 +483,27 @@ PUBLISH_PREVIEW_SQL = (
     "WHEN old_n = new_n AND old_pop IS NOT DISTINCT FROM new_pop AND old_streams IS NOT DISTINCT FROM new_streams "
     "THEN 'unchanged' ELSE 'changed' END AS status, old_n, new_n, old_pop, new_pop, old_streams, new_streams FROM g"
 )
+
+
+def _shares_sql(columns: Sequence[str], kind: str) -> str:
+    """The filled values of ``columns`` in both tables, as numbers or as texts."""
+    value = {"number": "CAST({c} AS DOUBLE) AS number, NULL AS text", "text": "NULL::DOUBLE AS number, {c} AS text"}[kind]
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {value.format(c=c)}, {is_new} AS is_new FROM {table}"
+        for c in columns
+        for table, is_new in (("catalog_tracks", "false"), (RAW, "true"))
+    )
+
+
+_TEXT_CATEGORIES = ("genre", "country", "label")
+FEED_DRIFT_SQL = (
+    f"WITH v AS ({_shares_sql([*MEASURES, *[c for c in CATEGORIES if c not in _TEXT_CATEGORIES]], 'number')} UNION ALL "
+    f"{_shares_sql(_TEXT_CATEGORIES, 'text')}), "
+    "c AS (SELECT column_name, number, text, count(*) FILTER (NOT is_new) AS o, count(*) FILTER (is_new) AS n FROM v "
+    "WHERE NOT isnan(number) OR text NOT IN ('Unknown', 'nan') GROUP BY ALL), "
+    "s AS (SELECT column_name, o, n, sum(o) OVER a AS all_o, sum(n) OVER a AS all_n, sum(o) OVER u AS up_o, sum(n) OVER u AS up_n "
+    "FROM c WINDOW a AS (PARTITION BY column_name), u AS (PARTITION BY column_name ORDER BY number)) "
+    "SELECT column_name, any_value(all_o)::BIGINT AS stored_values, any_value(all_n)::BIGINT AS new_values, "
+    f"CASE WHEN column_name IN {CATEGORIES} THEN sum(abs(o / all_o - n / all_n)) / 2 "
+    "ELSE max(abs(up_o / all_o - up_n / all_n)) END AS shift FROM s GROUP BY column_name"
+)
