@@ -7,7 +7,8 @@ dictionary with their frequencies; phrases are counted in the dictionary, each c
 frequency as weight.
 
 Neighbouring chunks overlap by the words of the condition, one fewer than the longest phrase has. So every
-phrase lies within a chunk, and it belongs to the one in which it starts before the overlap.
+phrase lies within a chunk, and it belongs to the one in which it starts before the overlap. Chunks reach over
+punctuation, and phrases do not: what separates two words of a chunk is a space, or a full stop where a phrase ends.
 
 A phrase is never more frequent than its parts. Phrases are counted by length, and only those are counted
 whose parts were frequent. Which ones were is noted in a bit array of fixed size that every task gets; a
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunescope.llm.tokens import LOWER, WHITE_SPACE, mix, pieces, text_buffer, words_of
+from tunescope.llm.tokens import LOWER, WHITE_SPACE, Words, mix, pieces, text_buffer, words_of
 from tunescope.operators.joins import join_small
 from tunescope.session import cut_lineage, stage
 
@@ -35,6 +36,8 @@ CHUNK_WORDS = 12
 #: Size of the array of frequent phrases: 16 MB.
 FILTER_BITS = 1 << 27
 
+#: Separates the words of a chunk that no phrase may span. No word contains it.
+STOP = np.uint8(ord("."))
 TAB, NOTHING = pa.scalar("\t", pa.large_string()), pa.scalar("", pa.large_string())
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -49,8 +52,8 @@ def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _chunk_spans(data: np.ndarray, offsets: np.ndarray, overlap: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The chunks of all texts of a buffer, words joined by single spaces: text, whether it is the last of
-    its piece, and row."""
+    """The chunks of all texts of a buffer, words joined by single spaces or full stops: chunk, whether it is the
+    last of its text, and row."""
     breaks = _BREAK[data]
     data = np.where(breaks, np.uint8(10), LOWER[data])
     words = words_of(data, offsets, lower=False)
@@ -63,29 +66,33 @@ def _chunk_spans(data: np.ndarray, offsets: np.ndarray, overlap: int) -> tuple[p
     closes[:-1] &= ~filled[1:]
     edges = offsets[1:][offsets[1:] > 0] - 1
     closes[edges] = filled[edges]
-    starts, ends = places[words.starts], places[np.flatnonzero(closes) + 1]
-    data = np.where(filled, data, np.uint8(32))[kept]
+    after = np.flatnonzero(closes) + 1
+    starts, ends = places[words.starts], places[after]
 
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(words.firsts))
-    piece = row + np.concatenate(([0], np.cumsum(breaks)))[words.starts]
     opens = np.ones(n, dtype=bool)
-    opens[1:] = piece[1:] != piece[:-1]
+    opens[1:] = row[1:] != row[:-1]
+    breaks_before = np.concatenate(([0], np.cumsum(breaks)))
+    broken = ~opens[1:] & (breaks_before[words.starts[1:]] > breaks_before[after[:-1]])
+    data = np.where(filled, data, np.uint8(32))
+    data[after[:-1][broken]] = STOP
+    data = data[kept]
     if n > overlap:
         window = words.hashes[: n - overlap + 1]
         for k in range(1, overlap):
             window = mix(window * np.uint64(3) + words.hashes[k : n - overlap + 1 + k])
-        within = piece[: n - overlap + 1] == piece[overlap - 1 :]
+        within = row[: n - overlap + 1] == row[overlap - 1 :]
         opens[: n - overlap + 1] |= within & (window % np.uint64(CHUNK_WORDS) == 0)
     first = np.flatnonzero(opens)
     following = np.append(first[1:], n)
-    last = np.append(piece[first[1:]] != piece[first[:-1]], True)[: len(first)]
+    last = np.append(row[first[1:]] != row[first[:-1]], True)[: len(first)]
     final = np.where(last, following - 1, np.minimum(following + overlap - 1, n - 1))
     return _texts(data, starts[first], ends[final]), last, row[first]
 
 
 def chunk_dictionary(docs: DataFrame, overlap: int) -> DataFrame:
     """The distinct chunks of the texts of ``docs`` (lang, text): lang, chunk, last (nothing follows it in its
-    piece) and n, how often it was parsed."""
+    text) and n, how often it was parsed."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -96,13 +103,25 @@ def chunk_dictionary(docs: DataFrame, overlap: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([key.cast(pa.string())], names=["key"])
 
     # One text as the key takes half of the room that three columns take while they move. A chunk holds no
-    # tab, and ends with a space if its piece goes on.
+    # tab, and ends with a space if its text goes on.
     counted = docs.mapInArrow(run, "key string").groupBy("key").agg(F.count("*").alias("n"))
     chunk = F.substring_index("key", "\t", -1)
     lang = F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)")
     return stage(counted.select(lang.alias("lang"), F.rtrim(chunk).alias("chunk"), (~chunk.endswith(" ")).alias("last"), "n"))
 
 
+def _chunk_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of chunks, and how many are left from each to the next full stop or the end of its chunk."""
+    stops = data == STOP
+    words = words_of(np.where(stops, np.uint8(32), data), offsets, lower=False)
+    opens = np.concatenate(([0], np.cumsum(stops)))[words.starts]
+    opens = np.diff(opens, prepend=-1) > 0
+    opens[words.firsts[:-1][np.diff(words.firsts) > 0]] = True
+    first = np.flatnonzero(opens)
+    sizes = np.diff(np.append(first, len(opens)))
+    return words, np.repeat(first + sizes, sizes) - np.arange(len(opens))
+
+
 class _Phrases(NamedTuple):
     """Phrases of one length in a batch of chunks: hash, first word and weight of each."""
 
@@ -111,14 +130,13 @@ class _Phrases(NamedTuple):
     weights: np.ndarray
 
 
-def _phrases(batch: pa.RecordBatch, words, length: int, overlap: int, frequent: np.ndarray) -> Iterator[_Phrases]:
+def _phrases(batch: pa.RecordBatch, words: Words, left: np.ndarray, length: int, overlap: int, frequent: np.ndarray) -> Iterator[_Phrases]:
     """The phrases of 1 to ``length`` words that start before a chunk's overlap, shortest first. Of each length
     but the last, only the frequent ones; of the others, those whose parts are frequent."""
     counts = np.diff(words.firsts)
     owned = np.where(batch.column("last").to_numpy(zero_copy_only=False), counts, counts - overlap)
     row = np.repeat(np.arange(batch.num_rows), counts)
     place = np.arange(len(row)) - words.firsts[row]
-    left = counts[row] - place
     seed = mix(batch.column("seed").to_numpy().view(np.uint64))[row]
     weights = batch.column("n").to_numpy()[row]
     hashes, likely = words.hashes ^ seed, np.ones(len(row), dtype=bool)
@@ -168,8 +186,7 @@ def _note_frequent(chunks: DataFrame, length: int, overlap: int, min_count: int,
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(_large(batches), "chunk", rows=1 << 18):
-            words = words_of(*text_buffer(batch.column("chunk")), lower=False)
-            *_, found = _phrases(batch, words, length, overlap, sent.value)
+            *_, found = _phrases(batch, *_chunk_words(*text_buffer(batch.column("chunk"))), length, overlap, sent.value)
             at = (found.hashes % np.uint64(FILTER_BITS)).astype(np.int32)
             found = _combined(found._replace(hashes=at))
             yield pa.RecordBatch.from_arrays([pa.array(found.hashes), pa.array(found.weights)], names=["at", "n"])
@@ -197,18 +214,18 @@ def phrase_counts(docs: DataFrame, longest: int = 4, min_count: int = 30) -> Dat
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(_large(batches), "chunk", rows=1 << 18):
             data, offsets = text_buffer(batch.column("chunk"))
-            words, langs = words_of(data, offsets, lower=False), batch.column("lang")
+            (words, left), langs = _chunk_words(data, offsets), batch.column("lang")
             row = np.repeat(np.arange(batch.num_rows), np.diff(words.firsts))
-            # Words of a chunk are one space apart.
+            # Words of a chunk are one byte apart.
             ends = np.append(words.starts[1:] - 1, len(data))
             ends[words.firsts[1:] - 1] = offsets[1:]
-            for n, phrases in enumerate(_phrases(batch, words, longest, overlap, sent.value), 1):
+            for n, phrases in enumerate(_phrases(batch, words, left, longest, overlap, sent.value), 1):
                 found = _combined(phrases)
                 texts = _texts(data, words.starts[found.starts], ends[found.starts + n - 1]).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([langs.take(pa.array(row[found.starts])), texts, pa.array(np.full(len(texts), n, np.int32)), pa.array(found.weights)], names=["lang", "phrase", "words", "f"])
 
     counted = chunks.mapInArrow(run, "lang string, phrase string, words int, f long")
-    size = F.size(F.split("chunk", " ")) - F.when(F.col("last"), 0).otherwise(overlap)
+    size = F.size(F.split("chunk", "[ .]")) - F.when(F.col("last"), 0).otherwise(overlap)
     total = chunks.groupBy("lang").agg(F.lit("").alias("phrase"), F.lit(0).alias("words"), F.sum(size * F.col("n")).alias("f"))
     counted = counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count)
     return cut_lineage(counted.unionByName(total))
