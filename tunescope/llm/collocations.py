@@ -90,6 +90,21 @@ def _chunk_spans(data: np.ndarray, offsets: np.ndarray, overlap: int) -> tuple[p
     return _texts(data, starts[first], ends[final]), last, row[first]
 
 
+def _keyed(langs: pa.Array, texts: pa.Array) -> pa.Array:
+    """Language and text as one key. It takes half of the room that several columns take while it moves. The
+    texts here hold no tab."""
+    key = pc.binary_join_element_wise(langs.cast(pa.large_string()), texts.cast(pa.large_string()), TAB)
+    return key.cast(pa.string())
+
+
+def _key_text() -> Column:
+    return F.substring_index("key", "\t", -1)
+
+
+def _key_lang() -> Column:
+    return F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)")
+
+
 def chunk_dictionary(docs: DataFrame, overlap: int) -> DataFrame:
     """The distinct chunks of the texts of ``docs`` (lang, text): lang, chunk, last (nothing follows it in its
     text) and n, how often it was parsed."""
@@ -97,17 +112,15 @@ def chunk_dictionary(docs: DataFrame, overlap: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             chunks, last, row = _chunk_spans(*text_buffer(batch.column("text")), overlap)
-            langs = batch.column("lang").cast(pa.large_string()).take(pa.array(row))
+            langs = batch.column("lang").take(pa.array(row))
             ends = pa.array(["", " "], pa.large_string()).take(pa.array((~last).astype(np.int8)))
-            key = pc.binary_join_element_wise(langs, TAB, chunks, ends, NOTHING)
-            yield pa.RecordBatch.from_arrays([key.cast(pa.string())], names=["key"])
+            chunks = pc.binary_join_element_wise(chunks, ends, NOTHING)
+            yield pa.RecordBatch.from_arrays([_keyed(langs, chunks)], names=["key"])
 
-    # One text as the key takes half of the room that three columns take while they move. A chunk holds no
-    # tab, and ends with a space if its text goes on.
+    # A chunk ends with a space if its text goes on.
     counted = docs.mapInArrow(run, "key string").groupBy("key").agg(F.count("*").alias("n"))
-    chunk = F.substring_index("key", "\t", -1)
-    lang = F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)")
-    return stage(counted.select(lang.alias("lang"), F.rtrim(chunk).alias("chunk"), (~chunk.endswith(" ")).alias("last"), "n"))
+    chunk = _key_text()
+    return stage(counted.select(_key_lang().alias("lang"), F.rtrim(chunk).alias("chunk"), (~chunk.endswith(" ")).alias("last"), "n"))
 
 
 def _chunk_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -219,15 +232,16 @@ def phrase_counts(docs: DataFrame, longest: int = 4, min_count: int = 30) -> Dat
             # Words of a chunk are one byte apart.
             ends = np.append(words.starts[1:] - 1, len(data))
             ends[words.firsts[1:] - 1] = offsets[1:]
-            for n, phrases in enumerate(_phrases(batch, words, left, longest, overlap, sent.value), 1):
+            for n, phrases in enumerate(_phrases(batch, words, left, longest, overlap, sent.value)):
                 found = _combined(phrases)
-                texts = _texts(data, words.starts[found.starts], ends[found.starts + n - 1]).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([langs.take(pa.array(row[found.starts])), texts, pa.array(np.full(len(texts), n, np.int32)), pa.array(found.weights)], names=["lang", "phrase", "words", "f"])
+                texts = _texts(data, words.starts[found.starts], ends[found.starts + n])
+                key = _keyed(langs.take(pa.array(row[found.starts])), texts)
+                yield pa.RecordBatch.from_arrays([key, pa.array(found.weights)], names=["key", "f"])
 
-    counted = chunks.mapInArrow(run, "lang string, phrase string, words int, f long")
+    counted = chunks.mapInArrow(run, "key string, f long").groupBy("key").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count)
+    counted = counted.select(_key_lang().alias("lang"), _key_text().alias("phrase"), "f").withColumn("words", F.size(F.split("phrase", " ")))
     size = F.size(F.split("chunk", "[ .]")) - F.when(F.col("last"), 0).otherwise(overlap)
     total = chunks.groupBy("lang").agg(F.lit("").alias("phrase"), F.lit(0).alias("words"), F.sum(size * F.col("n")).alias("f"))
-    counted = counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count)
     return cut_lineage(counted.unionByName(total))
 
 
