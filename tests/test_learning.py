@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tunescope.operators import clusters
 from tunescope.operators.clusters import group_alike
 from tunescope.operators.drift import column_drift
 from tunescope.operators.regression import linear_fit
@@ -87,6 +88,17 @@ def test_moods_of_few_different_rows(spark):
     assert group_alike(df.limit(0), ["a"], 4, "g").collect() == []
 
 
+def test_moods_are_searched_for_on_cells_that_hold_every_row(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "CELLS", 60)
+    places = np.random.default_rng(3).normal(size=(2000, 2)) + np.repeat([[0, 0], [9, 0], [0, 9], [9, 9]], 500, axis=0)
+    df = spark.createDataFrame(places.tolist(), "a double, b double")
+    cells = np.array(clusters._cells(df, ["a", "b"]).collect())
+    assert 4 <= len(cells) <= 70 and cells[:, 2].sum() == 2000
+    np.testing.assert_allclose(cells[:, 2] @ cells[:, :2] / 2000, places.mean(axis=0))
+    found = [r["g"] for r in group_alike(df, ["a", "b"], 4, "g").collect()]
+    assert sorted(Counter(found).values()) == pytest.approx([500] * 4, abs=2)
+
+
 def test_shifts_of_small_columns(spark):
     old = spark.createDataFrame([(1.0, "a", None), (2.0, "a", 1.0), (3.0, "b", 1.0), (float("nan"), "Unknown", 1.0)], "n double, t string, e double")
     new = spark.createDataFrame([(2, "a", None), (3, "b ", None)], "n int, t string, e int")
